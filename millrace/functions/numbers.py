@@ -32,7 +32,7 @@ INTEGER_FIELD = "^" + WHITE + "([+-]?[0-9]+)" + WHITE + r"\z"
 EXACT_TYPE = "decimal(38,10)"
 EXACT_LIMIT = 1e15
 # Exact type for derived per-row ratios (unit prices).
-RATIO_EXACT_TYPE = "decimal(38,14)"
+RATIO_EXACT_TYPE = "decimal(38,18)"
 
 
 def number_text(field: str | Column) -> Column:
