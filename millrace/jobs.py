@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import exports, ingest, prices, quality, requests, sales, temperatures, text
+from millrace.plans import exports, incremental, ingest, prices, quality, requests, sales, temperatures, text
 from millrace.sources.feeds import read_table
 from millrace.sources.prices import read_price_lines as _read_price_lines
 from millrace.sources.sales import read_sales_lines as _read_sales_lines
@@ -335,3 +335,43 @@ def approx_distinct_words(spark, tables_dir):
 
 def approx_frequent_words(spark, tables_dir):
     return text.approx_frequent_words(_story(spark, tables_dir))
+
+
+# Incremental -------------------------------------------------------------------
+
+# Number of batches the incremental jobs split a folder's deliveries into.
+INCREMENTAL_BATCHES = 4
+
+
+def _fresh_state(spark, name):
+    from millrace.operators.incremental import new_attempt
+    from millrace.session import state_path
+
+    return state_path(spark, name, new_attempt())
+
+
+def incremental_sales_ingest(spark, tables_dir):
+    """Ingest every delivery in arrival-ordered batches; return the committed table."""
+    feed = _retail(spark, tables_dir)
+    root = _fresh_state(spark, "incremental_sales_ingest")
+    incremental.run_until_done(incremental.ingest_sales_increment, feed, root,
+                               incremental.deliveries_per_batch(feed, INCREMENTAL_BATCHES))
+    return incremental.read_ingested_sales(spark, root)
+
+
+def upsert_revenue_by_country_year(spark, tables_dir):
+    """Merge the deliveries batch by batch into stored totals; return the stored table."""
+    feed = _retail(spark, tables_dir)
+    root = _fresh_state(spark, "upsert_revenue_by_country_year")
+    incremental.run_until_done(incremental.upsert_revenue_increment, feed, root,
+                               incremental.deliveries_per_batch(feed, INCREMENTAL_BATCHES))
+    return incremental.read_revenue_totals(spark, root)
+
+
+def upsert_latest_prices_incrementally(spark, tables_dir):
+    """Merge price deliveries batch by batch into the current price table."""
+    feed = _prices(spark, tables_dir)
+    root = _fresh_state(spark, "upsert_latest_prices")
+    incremental.run_until_done(incremental.upsert_prices_increment, feed, root,
+                               incremental.deliveries_per_batch(feed, INCREMENTAL_BATCHES))
+    return incremental.read_current_prices(spark, root)

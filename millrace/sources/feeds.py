@@ -22,7 +22,20 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A landed Parquet table by name from a folder of tables."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the session has cores.
+
+    Parquet splits only at row-group boundaries, so a small table written as one
+    row group is parsed by a single task. Landed feeds at scale consist of many
+    files and skip this; small ones pay one cheap shuffle to use every core.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
