@@ -28,3 +28,12 @@ def spark():
 def scratch():
     """A fresh folder for outputs of one test."""
     return tempfile.mkdtemp(prefix="millrace-test-")
+
+
+def feed_of(spark, lines, file_name="landing/f-000.csv", received_at="2024-03-01 10:00:00", start=1):
+    """A landed line table made from literal lines (one delivery)."""
+    import datetime as dt
+
+    ts = dt.datetime.fromisoformat(received_at)
+    rows = [(file_name, start + i, line, ts) for i, line in enumerate(lines)]
+    return spark.createDataFrame(rows, "file_name string, line_no bigint, line string, received_at timestamp")
