@@ -242,7 +242,8 @@ def station_clusters(feed: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    cities = city_climate(feed)
+    # One row per city; kept in memory for the scaler and k-means passes.
+    cities = city_climate(feed).persist()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["latitude", "longitude", "avg_temperature"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
@@ -262,6 +263,10 @@ def temperature_gap_fill(feed: DataFrame) -> DataFrame:
     missing month is estimated as the mean of the observed neighbours among the
     previous and next month and the same month of the previous and next year.
     Months with no observed neighbour stay out.
+
+    Candidates come from the observations themselves (each observed month
+    proposes its four neighbours), so the work grows with the readings, not
+    with the length of a city's span.
     """
     readings = valid_readings(feed).withColumn("month", iso_month("date")).where(
         F.col("month").between(1, 12)
@@ -271,13 +276,11 @@ def temperature_gap_fill(feed: DataFrame) -> DataFrame:
         exact_mean("temperature", "temperature_exact").alias("t")
     )
     span = monthly.groupBy("country", "city").agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
-    months = span.select("country", "city", F.explode(F.sequence("lo", "hi")).alias("m"))
-    missing = months.join(monthly, ["country", "city", "m"], "left_anti")
     shifts = F.array(*[F.lit(s) for s in (-12, -1, 1, 12)])
-    neighbours = monthly.select("country", "city", "t", F.explode(shifts).alias("_d"), "m").select(
-        "country", "city", "t", (F.col("m") + F.col("_d")).alias("m")
-    )
-    estimates = missing.join(neighbours, ["country", "city", "m"]).groupBy("country", "city", "m").agg(
+    proposals = monthly.select("country", "city", "t", F.explode(F.transform(shifts, lambda d: F.col("m") + d)).alias("m"))
+    missing = proposals.join(monthly.select("country", "city", "m"), ["country", "city", "m"], "left_anti")
+    inside = missing.join(span, ["country", "city"]).where(F.col("m").between(F.col("lo"), F.col("hi")))
+    estimates = inside.groupBy("country", "city", "m").agg(
         F.avg("t").alias("estimated_temperature"), F.count(F.lit(1)).alias("neighbours")
     )
     return estimates.select(

@@ -100,3 +100,31 @@ def test_anomalies(spark):
     flagged = t.temperature_anomalies(feed_of(spark, lines)).collect()
     assert [(r.city, r.month, r.temperature) for r in flagged] == [("Porto", 7, 45.0)]
     assert flagged[0].z > 3
+
+
+def test_gap_fill_against_brute_force(spark):
+    # Made-up readings: city A has gaps between Jan 1900 and Feb 1901, city B a single
+    # month, and one line has a date in another format.
+    lines = [
+        "1900-01-01,1.0,0.1,A,X,1N,1E", "1900-03-01,3.0,0.1,A,X,1N,1E", "1900-03-01,5.0,0.1,A,X,1N,1E",
+        "1901-02-01,7.0,0.1,A,X,1N,1E", "1950-06-01,9.0,0.1,B,X,1N,1E", "1900/04/01,11.0,0.1,A,X,1N,1E",
+    ]
+    got = {(r.city, r.year, r.month): (r.estimated_temperature, r.neighbours)
+           for r in t.temperature_gap_fill(feed_of(spark, lines)).collect()}
+    # Observed months of A: 1900-01 (1), 1900-03 (4), 1901-02 (7); span 1900-01 .. 1901-02.
+    assert got[("A", 1900, 2)] == (4.0, 3)           # Jan, Mar and Feb of the next year
+    assert got[("A", 1900, 4)] == (4.0, 1)           # neighbour Mar
+    assert got[("A", 1901, 1)] == (4.0, 2)           # Feb 1901 and Jan 1900
+    assert ("A", 1901, 3) not in got                 # outside the span
+    assert ("A", 1900, 6) not in got                 # no observed neighbour
+    assert not any(k[0] == "B" for k in got)
+
+
+def test_station_clusters_cover_every_city(spark):
+    lines = [f"2000-01-01,{20 + i % 3},0.1,C{i},X,{i}.5N,{i}.25W" for i in range(12)]
+    lines.append("2000-01-01,5.0,0.1,NoPos,X,unknown,1E")
+    out = t.station_clusters(feed_of(spark, lines), k=3).collect()
+    assert sorted(r.city for r in out) == sorted(f"C{i}" for i in range(12))
+    assert {r.cluster for r in out} <= {0, 1, 2}
+    again = {r.city: r.cluster for r in t.station_clusters(feed_of(spark, lines), k=3).collect()}
+    assert again == {r.city: r.cluster for r in out}
