@@ -153,14 +153,20 @@ def revenue_rollup_country_year(feed: DataFrame) -> DataFrame:
 def revenue_share_by_country(feed: DataFrame) -> DataFrame:
     """Each country's total revenue and its share of the grand total.
 
-    The grand total is a scalar subquery over the per-country partial sums, so
-    no join or single-partition window is needed.
+    The raw rows are aggregated once to per-country partial sums; the grand
+    total is a window over that result (one row per country), so the feed is
+    scanned once and the grand total stays exact.
     """
     per_country = _partial_revenue(revenue_rows(feed), ["country"])
-    grand = per_country.agg(_merged_total().alias("grand")).scalar()
-    total = (F.coalesce(F.col("_exact").cast("double"), F.lit(0.0)) + F.coalesce(F.col("_large"), F.lit(0.0)))
-    with_total = per_country.select("country", total.alias("total_revenue"))
-    share = F.when(grand != 0, F.try_divide(F.col("total_revenue"), grand))
+    everything = Window.partitionBy()
+    grand = F.when(
+        F.sum("_n").over(everything) > 0,
+        F.coalesce(F.sum("_exact").over(everything).cast("double"), F.lit(0.0))
+        + F.coalesce(F.sum("_large").over(everything), F.lit(0.0)),
+    )
+    total = F.coalesce(F.col("_exact").cast("double"), F.lit(0.0)) + F.coalesce(F.col("_large"), F.lit(0.0))
+    with_total = per_country.select("country", total.alias("total_revenue"), grand.alias("_grand"))
+    share = F.when(F.col("_grand") != 0, F.try_divide(F.col("total_revenue"), F.col("_grand")))
     return with_total.select("country", "total_revenue", share.alias("share"))
 
 

@@ -60,18 +60,26 @@ def word_file_frequency(lines: DataFrame) -> DataFrame:
 def text_corpus_summary(lines: DataFrame) -> DataFrame:
     """One row: lines, blank lines, word occurrences, distinct words, singletons.
 
-    Line totals come from one pass over the lines; the distinct-word figures from
-    the grouped word counts, attached as scalar subqueries.
+    One pass: every line yields its words with their positions, or a single
+    null word when it has none. Grouping by word gives the word counts (and,
+    in the null group, the blank lines); a line is counted once through its
+    first word. The final single-row aggregate runs over the grouped counts.
     """
-    counts = word_count(lines)
-    distinct_words = counts.agg(F.count(F.lit(1))).scalar()
-    singletons = counts.agg(F.count_if(F.col("count") == 1)).scalar()
-    n_words = F.size(words("line"))
-    return lines.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(n_words == 0).alias("blank_lines"),
-        F.coalesce(F.sum(n_words), F.lit(0)).cast("bigint").alias("words"),
-    ).select("lines", "blank_lines", "words", distinct_words.alias("distinct_words"), singletons.alias("singletons"))
+    occ = lines.select(F.posexplode_outer(words("line")).alias("pos", "word"))
+    per_word = occ.groupBy("word").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("pos") == 0).alias("starts")
+    )
+    is_word = F.col("word").isNotNull()
+    return per_word.agg(
+        (F.sum("starts") + F.coalesce(F.sum(F.when(~is_word, F.col("n"))), F.lit(0))).cast("bigint").alias("lines"),
+        F.coalesce(F.sum(F.when(~is_word, F.col("n"))), F.lit(0)).cast("bigint").alias("blank_lines"),
+        F.coalesce(F.sum(F.when(is_word, F.col("n"))), F.lit(0)).cast("bigint").alias("words"),
+        F.count_if(is_word).alias("distinct_words"),
+        F.count_if(is_word & (F.col("n") == 1)).alias("singletons"),
+    ).select(
+        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"), "blank_lines", "words",
+        "distinct_words", "singletons",
+    )
 
 
 def word_count_folded(lines: DataFrame) -> DataFrame:
@@ -107,14 +115,18 @@ def approx_frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
         raise ValueError(f"share must be in (0, 1], got {share!r}")
     tracked = 1 << max(4, math.ceil(math.log2(16.0 / share)))
     occ = word_occurrences(lines)
-    total = occ.agg(F.count(F.lit(1))).scalar()
     if tracked > MAX_TRACKED_WORDS:
         counts = occ.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+        total = counts.agg(F.sum("count")).scalar()
         return counts.where(F.col("count") >= F.lit(share) * total)
     k = math.ceil(2.0 / share) + 1
-    sketch = occ.agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("_top"))
-    items = sketch.select(F.inline("_top")).select(F.col("item").alias("word"), F.col("count").cast("bigint"))
-    return items.where(F.col("count") >= F.lit(0.75 * share) * total)
+    sketch = occ.agg(
+        F.expr(f"approx_top_k(word, {k}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("_total")
+    )
+    items = sketch.select(F.inline("_top"), "_total").select(
+        F.col("item").alias("word"), F.col("count").cast("bigint"), "_total"
+    )
+    return items.where(F.col("count") >= F.lit(0.75 * share) * F.col("_total")).select("word", "count")
 
 
 def word_count_lines(lines: DataFrame) -> DataFrame:
