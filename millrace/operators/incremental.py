@@ -17,6 +17,7 @@ A ledger has a single writer at a time.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -49,33 +50,43 @@ class DeliveryLedger:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commits(self) -> DataFrame | None:
-        return read_parquet_or_none(self.spark, f"{self.root}/commits")
+    def committed(self) -> list[tuple[int, str]]:
+        """(batch, attempt) of every committed batch, oldest first.
 
-    def committed_attempts(self) -> DataFrame:
-        """One (batch, attempt) per committed batch (the first, should a batch repeat)."""
-        commits = self._commits()
+        Read from the names of the committed files (a listing, no Spark job);
+        should a batch appear twice, its first attempt counts.
+        """
+        commits = read_parquet_or_none(self.spark, f"{self.root}/commits")
         if commits is None:
-            return self.spark.createDataFrame([], "batch int, attempt string")
-        pairs = commits.select(F.col("batch").cast("int"), F.col("attempt").cast("string")).distinct()
-        return pairs.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+            return []
+        found: dict[int, str] = {}
+        for path in commits.inputFiles():
+            match = _COMMITTED.search(path)
+            if match:
+                batch, attempt = int(match.group(1)), match.group(2)
+                found[batch] = min(attempt, found.get(batch, attempt))
+        return sorted(found.items())
+
+    def committed_attempts(self) -> DataFrame:
+        """The committed (batch, attempt) pairs as a small DataFrame."""
+        return self.spark.createDataFrame(self.committed(), "batch int, attempt string")
 
-    def committed_deliveries(self) -> DataFrame:
+    def committed_deliveries(self, committed: list[tuple[int, str]] | None = None) -> DataFrame:
         """Deliveries of every committed batch."""
-        commits = self._commits()
-        if commits is None:
+        committed = self.committed() if committed is None else committed
+        if not committed:
             return self.spark.createDataFrame([], DELIVERY_SCHEMA)
-        kept = commits.join(self.committed_attempts(), ["batch", "attempt"], "left_semi")
-        return kept.select(*DELIVERY)
+        paths = [f"{self.root}/commits/batch={b}/attempt={a}" for b, a in committed]
+        return self.spark.read.schema(DELIVERY_SCHEMA).parquet(*paths)
 
-    def next_batch(self) -> int:
-        last = self.committed_attempts().agg(F.max("batch")).first()[0]
-        return 0 if last is None else int(last) + 1
+    def next_batch(self, committed: list[tuple[int, str]] | None = None) -> int:
+        committed = self.committed() if committed is None else committed
+        return committed[-1][0] + 1 if committed else 0
 
-    def pending(self, feed: DataFrame) -> DataFrame:
+    def pending(self, feed: DataFrame, committed: list[tuple[int, str]] | None = None) -> DataFrame:
         """Deliveries of ``feed`` not yet committed."""
         landed = feed.select(*DELIVERY).distinct()
-        return landed.join(self.committed_deliveries(), list(DELIVERY), "left_anti")
+        return landed.join(self.committed_deliveries(committed), list(DELIVERY), "left_anti")
 
     def plan(self, feed: DataFrame, max_deliveries: int | None) -> tuple[int, str, DataFrame] | None:
         """Choose and record the next batch: the earliest pending deliveries.
@@ -83,12 +94,13 @@ class DeliveryLedger:
         Returns (batch, attempt, deliveries) with the deliveries read back from
         the recorded plan, or None when nothing is pending.
         """
-        pending = self.pending(feed).orderBy("received_at", "file_name")
+        committed = self.committed()
+        pending = self.pending(feed, committed).orderBy("received_at", "file_name")
         chosen = pending.limit(max_deliveries) if max_deliveries else pending
-        batch, attempt = self.next_batch(), new_attempt()
+        batch, attempt = self.next_batch(committed), new_attempt()
         path = f"{self.root}/planned/batch={batch}/attempt={attempt}"
         chosen.write.mode("errorifexists").parquet(path)
-        planned = self.spark.read.parquet(path)
+        planned = self.spark.read.schema(DELIVERY_SCHEMA).parquet(path)
         if planned.isEmpty():
             return None
         return batch, attempt, planned
@@ -100,25 +112,27 @@ class DeliveryLedger:
         )
 
 
+_COMMITTED = re.compile(r"/commits/batch=(\d+)/attempt=([^/]+)/")
+
+
 def batch_rows(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Rows of ``feed`` that belong to the given deliveries."""
     return feed.join(deliveries, list(DELIVERY), "left_semi")
 
 
 def committed_rows(spark: SparkSession, data_path: str, ledger: DeliveryLedger) -> DataFrame | None:
-    """Rows of a batch-partitioned table whose (batch, attempt) is committed."""
-    data = read_parquet_or_none(spark, data_path)
-    if data is None:
+    """Rows of a batch-partitioned table written by committed attempts only."""
+    committed = ledger.committed()
+    if not committed:
         return None
-    data = data.withColumn("batch", F.col("batch").cast("int")).withColumn("attempt", F.col("attempt").cast("string"))
-    return data.join(ledger.committed_attempts(), ["batch", "attempt"], "left_semi")
+    paths = [f"{data_path.rstrip('/')}/batch={b}/attempt={a}" for b, a in committed]
+    return spark.read.option("basePath", data_path).parquet(*paths)
 
 
 def latest_committed(spark: SparkSession, data_path: str, ledger: DeliveryLedger) -> DataFrame | None:
     """The newest committed version of a state table written once per batch."""
-    committed = ledger.committed_attempts()
-    last = committed.agg(F.max("batch")).first()[0]
-    if last is None:
+    committed = ledger.committed()
+    if not committed:
         return None
-    attempt = committed.where(F.col("batch") == last).first()["attempt"]
-    return read_parquet_or_none(spark, f"{data_path}/batch={last}/attempt={attempt}")
+    batch, attempt = committed[-1]
+    return read_parquet_or_none(spark, f"{data_path.rstrip('/')}/batch={batch}/attempt={attempt}")

@@ -20,9 +20,10 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_small: bool = True) -> DataFrame:
     """A landed Parquet table by name from a folder of tables."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+    table = spark.read.parquet(table_path(tables_dir, name))
+    return spread(table) if spread_small else table
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -32,10 +33,12 @@ def spread(df: DataFrame) -> DataFrame:
     row group is parsed by a single task. Landed feeds at scale consist of many
     files and skip this; small ones pay one cheap shuffle to use every core.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
