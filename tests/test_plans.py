@@ -36,7 +36,7 @@ def test_per_country_top_n_limits_before_shuffle(spark):
     df = jobs.hottest_readings_by_country(spark, data_dir("sf0.01"))
     df.collect()
     physical = df._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in physical or "Window" in physical
+    assert "WindowGroupLimit" in physical and "Partial" in physical
     assert "partial_min" in physical
 
 
