@@ -8,11 +8,11 @@ country do not multiply the readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.aggregates import mean_by
-from millrace.operators.ranking import distinct_survivors
+from millrace.operators.ranking import top_n_distinct_by
 from millrace.plans.temperatures import SURVIVOR_ORDER
 from millrace.sources.requests import HOTTEST_JOB, OK, YEARLY_JOB, validate_requests
 from millrace.sources.weather import valid_readings
@@ -45,14 +45,14 @@ def run_report_requests(requests: DataFrame, weather_feed: DataFrame) -> DataFra
     )
 
     top_req = valid.where((F.col("job") == HOTTEST_JOB) & (F.col("n_value") > 0)).select("request_id", "country", "n_value")
-    wanted = top_req.groupBy("country").agg(F.max("n_value").alias("_max_n"))
-    survivors = distinct_survivors(
-        readings.join(wanted.select("country"), "country", "left_semi"),
-        "temperature", SURVIVOR_ORDER, SURVIVOR_ORDER, partition=["country"],
+    # The largest N asked for is a plan parameter: with it as a literal limit,
+    # Spark keeps at most that many survivors per country in every task before
+    # the ranking shuffle, whatever the size of a country.
+    largest_n = top_req.agg(F.max("n_value")).first()[0] or 0
+    ranked = top_n_distinct_by(
+        readings.join(top_req.select("country").distinct(), "country", "left_semi"),
+        ["country"], "temperature", int(largest_n), SURVIVOR_ORDER, SURVIVOR_ORDER,
     )
-    w = Window.partitionBy("country").orderBy(F.desc("temperature"))
-    ranked = survivors.withColumn("rank", F.row_number().over(w).cast("int"))
-    ranked = ranked.join(wanted, "country").where(F.col("rank") <= F.col("_max_n"))
     top_rows = top_req.join(ranked, "country").where(F.col("rank") <= F.col("n_value")).select(
         "request_id", F.lit(None).cast("string").alias("year"), F.lit(None).cast("double").alias("avg_temperature"),
         "rank", "temperature", "line",
