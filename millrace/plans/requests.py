@@ -17,9 +17,6 @@ from millrace.plans.temperatures import SURVIVOR_ORDER
 from millrace.sources.requests import HOTTEST_JOB, OK, YEARLY_JOB, validate_requests
 from millrace.sources.weather import valid_readings
 
-RESULT_COLUMNS = ("request_id", "year", "avg_temperature", "rank", "temperature", "line")
-
-
 def validate_report_requests(requests: DataFrame) -> DataFrame:
     """Status of each request: 'ok', 'missing_country' or 'bad_n', with parsed n."""
     return validate_requests(requests).select("request_id", "job", "status", "n_value")

@@ -13,11 +13,3 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append Parquet files to a table folder."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)

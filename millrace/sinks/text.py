@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import decimal_text
-
 
 def write_lines(lines: DataFrame, path: str, order: Sequence[str | Column] = (), line: str = "line") -> None:
     """Write one text line per row into a new folder, in ``order`` if given."""
@@ -22,12 +20,6 @@ def write_lines(lines: DataFrame, path: str, order: Sequence[str | Column] = (),
     out.select(F.col(line).alias("value")).write.mode("errorifexists").text(path)
 
 
-def value_text(col: str | Column) -> Column:
-    """Text of a value for key-value lines: plain decimal for doubles, '' for null."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c, F.lit(""))
-
-
 def key_value_line(keys: Sequence[str | Column], values: Sequence[Column]) -> Column:
     """'k1-k2<TAB>v1-v2': compound keys and values joined by '-', null as ''."""
     def text(c):
@@ -40,11 +32,6 @@ def key_value_line(keys: Sequence[str | Column], values: Sequence[Column]) -> Co
     )
 
 
-def number(col: str) -> Column:
-    """A double rendered as plain decimal text that reads back to the same value."""
-    return decimal_text(col)
-
-
 def write_key_values(df: DataFrame, keys: Sequence[str], values: Sequence[Column], path: str) -> None:
     """Write 'key<TAB>value' lines sorted by the key columns (byte order)."""
     lines = df.select(*keys, key_value_line(keys, values).alias("line"))
