@@ -6,7 +6,7 @@ import os
 
 from millrace.plans import ingest, sales, text
 from millrace.streaming import jobs as sj
-from millrace.streaming.sinks import latest_versions, versioned_updates
+from millrace.streaming.sinks import compact_versions, latest_versions, versioned_updates
 from tests.compare import mismatches
 from tests.conftest import feed_of
 from tests.test_sales import EDGE
@@ -38,6 +38,10 @@ def test_replayed_batch_does_not_double_count(spark, scratch):
     write(spark.createDataFrame([("a", 5)], "word string, count bigint"), 1)  # replay of batch 1
     got = {r.word: r["count"] for r in latest_versions(spark, path, ["word"]).collect()}
     assert got == {"a": 5, "b": 1}
+    assert compact_versions(spark, scratch, ["word"]) == 1
+    write(spark.createDataFrame([("b", 7), ("c", 1)], "word string, count bigint"), 2)
+    got = {r.word: r["count"] for r in latest_versions(spark, path, ["word"]).collect()}
+    assert got == {"a": 5, "b": 7, "c": 1}
 
 
 def test_sales_ingest_and_revenue_streams(spark, scratch):
