@@ -83,19 +83,33 @@ class DeliveryLedger:
         committed = self.committed() if committed is None else committed
         return committed[-1][0] + 1 if committed else 0
 
-    def pending(self, feed: DataFrame, committed: list[tuple[int, str]] | None = None) -> DataFrame:
-        """Deliveries of ``feed`` not yet committed."""
+    def pending(self, feed: DataFrame, committed: list[tuple[int, str]] | None = None,
+                lookback: str | None = None) -> DataFrame:
+        """Deliveries of ``feed`` not yet committed.
+
+        With ``lookback`` (an interval such as '1 day'), only deliveries that
+        landed no earlier than the newest committed one minus the lookback are
+        considered. For feeds that land in arrival order this turns the scan of
+        the whole history into a scan of its recent part (Parquet statistics on
+        ``received_at`` skip the rest); without it the check is exhaustive.
+        """
+        done = self.committed_deliveries(committed)
+        if lookback is not None:
+            newest = done.agg(F.max("received_at")).first()[0]
+            if newest is not None:
+                feed = feed.where(F.col("received_at") >= F.lit(newest) - F.expr(f"INTERVAL {lookback}"))
         landed = feed.select(*DELIVERY).distinct()
-        return landed.join(self.committed_deliveries(committed), list(DELIVERY), "left_anti")
+        return landed.join(done, list(DELIVERY), "left_anti")
 
-    def plan(self, feed: DataFrame, max_deliveries: int | None) -> tuple[int, str, DataFrame] | None:
+    def plan(self, feed: DataFrame, max_deliveries: int | None,
+             lookback: str | None = None) -> tuple[int, str, DataFrame] | None:
         """Choose and record the next batch: the earliest pending deliveries.
 
         Returns (batch, attempt, deliveries) with the deliveries read back from
         the recorded plan, or None when nothing is pending.
         """
         committed = self.committed()
-        pending = self.pending(feed, committed).orderBy("received_at", "file_name")
+        pending = self.pending(feed, committed, lookback).orderBy("received_at", "file_name")
         chosen = pending.limit(max_deliveries) if max_deliveries else pending
         batch, attempt = self.next_batch(committed), new_attempt()
         path = f"{self.root}/planned/batch={batch}/attempt={attempt}"
@@ -116,8 +130,15 @@ _COMMITTED = re.compile(r"/commits/batch=(\d+)/attempt=([^/]+)/")
 
 
 def batch_rows(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Rows of ``feed`` that belong to the given deliveries."""
-    return feed.join(deliveries, list(DELIVERY), "left_semi")
+    """Rows of ``feed`` that belong to the given deliveries.
+
+    The feed is first cut to the deliveries' arrival-time range, a filter the
+    Parquet scan applies with its statistics; the semi-join then keeps exactly
+    the planned deliveries.
+    """
+    lo, hi = deliveries.agg(F.min("received_at"), F.max("received_at")).first()
+    window = feed.where(F.col("received_at").between(F.lit(lo), F.lit(hi)))
+    return window.join(deliveries, list(DELIVERY), "left_semi")
 
 
 def committed_rows(spark: SparkSession, data_path: str, ledger: DeliveryLedger) -> DataFrame | None:

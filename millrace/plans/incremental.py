@@ -38,7 +38,7 @@ def _paths(root: str) -> dict[str, str]:
     return {"ledger": f"{root}/ledger", "data": f"{root}/data", "quarantine": f"{root}/quarantine"}
 
 
-def ingest_sales_increment(feed: DataFrame, root: str, max_deliveries: int | None = None,
+def ingest_sales_increment(feed: DataFrame, root: str, max_deliveries: int | None = None, lookback: str | None = None,
                            commit: bool = True) -> int | None:
     """Ingest the next batch of deliveries into the sales table under ``root``.
 
@@ -50,7 +50,7 @@ def ingest_sales_increment(feed: DataFrame, root: str, max_deliveries: int | Non
     spark = feed.sparkSession
     paths = _paths(root)
     ledger = DeliveryLedger(spark, paths["ledger"])
-    planned = ledger.plan(feed, max_deliveries)
+    planned = ledger.plan(feed, max_deliveries, lookback)
     if planned is None:
         return None
     batch, attempt, deliveries = planned
@@ -86,7 +86,7 @@ def _revenue_parts(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_revenue_increment(feed: DataFrame, root: str, max_deliveries: int | None = None,
+def upsert_revenue_increment(feed: DataFrame, root: str, max_deliveries: int | None = None, lookback: str | None = None,
                              commit: bool = True) -> int | None:
     """Merge the next batch's (country, year) revenue into the stored totals.
 
@@ -98,7 +98,7 @@ def upsert_revenue_increment(feed: DataFrame, root: str, max_deliveries: int | N
     paths = _paths(root)
     ledger = DeliveryLedger(spark, paths["ledger"])
     current = latest_committed(spark, paths["data"], ledger)
-    planned = ledger.plan(feed, max_deliveries)
+    planned = ledger.plan(feed, max_deliveries, lookback)
     if planned is None:
         return None
     batch, attempt, deliveries = planned
@@ -128,7 +128,7 @@ def read_revenue_totals(spark: SparkSession, root: str) -> DataFrame:
 _PRICE_STATE = ("product", "country", "price", "received_at", "file_name", "line_no")
 
 
-def upsert_prices_increment(feed: DataFrame, root: str, max_deliveries: int | None = None,
+def upsert_prices_increment(feed: DataFrame, root: str, max_deliveries: int | None = None, lookback: str | None = None,
                             commit: bool = True) -> int | None:
     """Merge the next batch of price deliveries into the current price table.
 
@@ -139,7 +139,7 @@ def upsert_prices_increment(feed: DataFrame, root: str, max_deliveries: int | No
     paths = _paths(root)
     ledger = DeliveryLedger(spark, paths["ledger"])
     current = latest_committed(spark, paths["data"], ledger)
-    planned = ledger.plan(feed, max_deliveries)
+    planned = ledger.plan(feed, max_deliveries, lookback)
     if planned is None:
         return None
     batch, attempt, deliveries = planned
@@ -165,10 +165,10 @@ def read_current_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_until_done(step: Callable[..., int | None], feed: DataFrame, root: str,
-                   max_deliveries: int | None = None) -> int:
+                   max_deliveries: int | None = None, lookback: str | None = None) -> int:
     """Apply batches until no delivery is pending; returns the number applied."""
     applied = 0
-    while step(feed, root, max_deliveries) is not None:
+    while step(feed, root, max_deliveries, lookback) is not None:
         applied += 1
     return applied
 

@@ -51,3 +51,11 @@ def test_latest_prices_any_split(spark, scratch):
 def test_empty_before_first_batch(spark, scratch):
     assert incremental.read_ingested_sales(spark, os.path.join(scratch, "nothing")).count() == 0
     assert incremental.read_revenue_totals(spark, os.path.join(scratch, "nothing")).count() == 0
+
+
+def test_lookback_gives_the_same_table(spark, scratch):
+    feed = read_table(spark, data_dir("sf0.01"), "retail_feed")
+    root = os.path.join(scratch, "lookback")
+    incremental.run_until_done(incremental.ingest_sales_increment, feed, root, 2, lookback="1 day")
+    done = incremental.read_ingested_sales(spark, root).collect()
+    assert mismatches(done, ingest.ingest_sales_table(feed).select(*COLUMNS).collect()) == []
