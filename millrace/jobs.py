@@ -127,6 +127,10 @@ def export_revenue_by_country_year(spark, tables_dir):
     return exports.revenue_by_country_year_lines(_retail(spark, tables_dir))
 
 
+def revenue_by_order_method_year(spark, tables_dir):
+    return sales.revenue_by_order_method_year(_retail(spark, tables_dir))
+
+
 def sales_line_count_by_country(spark, tables_dir):
     return sales.sales_line_count_by_country(_retail(spark, tables_dir))
 
@@ -279,6 +283,10 @@ def approx_temperature_quantiles_by_country(spark, tables_dir):
     return temperatures.approx_temperature_quantiles_by_country(_weather(spark, tables_dir))
 
 
+def city_climate(spark, tables_dir):
+    return temperatures.city_climate(_weather(spark, tables_dir))
+
+
 def station_clusters(spark, tables_dir):
     return temperatures.station_clusters(_weather(spark, tables_dir))
 

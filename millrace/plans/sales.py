@@ -47,6 +47,11 @@ def revenue_by_product_line_year(feed: DataFrame) -> DataFrame:
     return sum_by(revenue_rows(feed), ["product_line", "year"], "revenue", "total_revenue")
 
 
+def revenue_by_order_method_year(feed: DataFrame) -> DataFrame:
+    """Total revenue per (order method, year): how sales split across channels."""
+    return sum_by(revenue_rows(feed), ["order_method", "year"], "revenue", "total_revenue")
+
+
 def sales_line_count_by_country(feed: DataFrame) -> DataFrame:
     """Sales rows per country, valid measures or not, headers included."""
     return count_by(sales_rows(feed), ["country"], "line_count")

@@ -20,6 +20,10 @@ REVENUE_BY_PRODUCT_LINE_YEAR_SQL = _W + f"""
 SELECT product_line, year, {exact_sum('revenue', 'revenue_exact')} AS total_revenue
 FROM revenue_rows GROUP BY product_line, year"""
 
+REVENUE_BY_ORDER_METHOD_YEAR_SQL = _W + f"""
+SELECT order_method, year, {exact_sum('revenue', 'revenue_exact')} AS total_revenue
+FROM revenue_rows GROUP BY order_method, year"""
+
 SALES_LINE_COUNT_BY_COUNTRY_SQL = _W + """
 SELECT country, count(*) AS line_count FROM sales_rows GROUP BY country"""
 

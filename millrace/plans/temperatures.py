@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import decade, iso_month, year_int
 from millrace.functions.geo import signed_degrees
-from millrace.functions.numbers import exact_ratio
+from millrace.functions.numbers import EXACT_TYPE, exact_ratio
 from millrace.operators.aggregates import count_by, exact_mean, exact_sum, mean_by
 from millrace.operators.ranking import argmax_by, clamp_n, top_n_distinct, top_n_distinct_by
 from millrace.sources.weather import valid_readings
@@ -220,14 +220,19 @@ def temperature_anomalies(feed: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 
 def city_climate(feed: DataFrame) -> DataFrame:
-    """Per (country, city): mean position and mean temperature of its readings."""
+    """Per (country, city): mean position and mean temperature of its readings.
+
+    Readings whose latitude or longitude is not of the form '41.23N' / '8.61W'
+    are left out.
+    """
     readings = valid_readings(feed).select(
-        "country", "city", "temperature",
+        "country", "city", "temperature", "temperature_exact",
         signed_degrees("latitude").alias("lat"), signed_degrees("longitude").alias("lon"),
+        signed_degrees("latitude", EXACT_TYPE).alias("lat_exact"), signed_degrees("longitude", EXACT_TYPE).alias("lon_exact"),
     ).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     return readings.groupBy("country", "city").agg(
-        F.avg("lat").alias("latitude"), F.avg("lon").alias("longitude"),
-        F.avg("temperature").alias("avg_temperature"), F.count(F.lit(1)).alias("readings"),
+        exact_mean("lat", "lat_exact").alias("latitude"), exact_mean("lon", "lon_exact").alias("longitude"),
+        exact_mean("temperature", "temperature_exact").alias("avg_temperature"), F.count(F.lit(1)).alias("readings"),
     )
 
 

@@ -105,3 +105,22 @@ SELECT m.file_name, m.received_at, m.line_no, m.country, m.city, m.month, m.temp
        (m.temperature - b.mean) / b.std AS z
 FROM monthly m JOIN base b ON m.country = b.country AND m.city = b.city AND m.month = b.month
 WHERE b.std > 0 AND abs(m.temperature - b.mean) > 3 * b.std"""
+
+# Coordinates such as '41.23N' / '8.61W': degrees, negative for S and W.
+_COORDINATE = r"^[\x00-\x20]*([0-9]+(?:\.[0-9]+)?)([NSEWnsew])[\x00-\x20]*$"
+
+
+def _degrees(col: str, as_type: str = "DOUBLE") -> str:
+    value = f"TRY_CAST(NULLIF(regexp_extract({col}, '{_COORDINATE}', 1), '') AS {as_type})"
+    hemi = f"upper(regexp_extract({col}, '{_COORDINATE}', 2))"
+    return f"CASE WHEN {hemi} IN ('S', 'W') THEN -{value} ELSE {value} END"
+
+
+CITY_CLIMATE_SQL = _W + f"""
+SELECT country, city, {exact_mean('lat', 'lat_exact')} AS latitude, {exact_mean('lon', 'lon_exact')} AS longitude,
+       {_MEAN} AS avg_temperature, count(*) AS readings
+FROM (SELECT *, {_degrees('latitude')} AS lat, {_degrees('longitude')} AS lon,
+             {_degrees('latitude', 'DECIMAL(38,10)')} AS lat_exact, {_degrees('longitude', 'DECIMAL(38,10)')} AS lon_exact
+      FROM readings)
+WHERE lat IS NOT NULL AND lon IS NOT NULL
+GROUP BY country, city"""
