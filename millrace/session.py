@@ -10,7 +10,8 @@ def local_session(cores: int = 8, app_name: str = "millrace", checkpoint_dir: st
 
     On a cluster the session comes from the platform; these settings are the ones
     worth carrying over: adaptive execution (coalescing and skew splitting), UTC
-    session time, and shuffle partitions sized to the available cores.
+    session time, shuffle partitions sized to the available cores, and the
+    RocksDB state store, which keeps large streaming state off the JVM heap.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -23,6 +24,10 @@ def local_session(cores: int = 8, app_name: str = "millrace", checkpoint_dir: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
