@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.fields import as_column
 from millrace.operators.aggregates import (
     count_by,
     exact_sum,
