@@ -95,6 +95,25 @@ def top_n_distinct(
     return top.withColumn("rank", F.row_number().over(Window.orderBy(direction)).cast("int"))
 
 
+def rank_within(
+    survivors: DataFrame,
+    partition: Sequence[str],
+    score: str,
+    n: int,
+    descending: bool = True,
+) -> DataFrame:
+    """Rank 1..n of already-distinct scores within each group.
+
+    The rank filter lets Spark apply a partial group limit before the window's
+    shuffle, so each task sends at most n rows per group.
+    """
+    n = clamp_n(n)
+    direction = F.desc(score) if descending else F.asc(score)
+    w = Window.partitionBy(*partition).orderBy(direction)
+    ranked = survivors.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= n)
+
+
 def top_n_distinct_by(
     df: DataFrame,
     partition: Sequence[str],
@@ -110,12 +129,8 @@ def top_n_distinct_by(
     filtered by rank, which Spark turns into a partial group limit before the
     window's shuffle, so each task sends at most N rows per group.
     """
-    n = clamp_n(n)
     survivors = distinct_survivors(df, score, tie_break, payload, partition)
-    direction = F.desc(score) if descending else F.asc(score)
-    w = Window.partitionBy(*partition).orderBy(direction)
-    ranked = survivors.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= n)
+    return rank_within(survivors, partition, score, n, descending)
 
 
 def top_k_rows(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.aggregates import mean_by
-from millrace.operators.ranking import top_n_distinct_by
+from millrace.operators.ranking import distinct_survivors, rank_within
 from millrace.plans.temperatures import SURVIVOR_ORDER
 from millrace.sources.requests import HOTTEST_JOB, OK, YEARLY_JOB, validate_requests
 from millrace.sources.weather import valid_readings
@@ -46,10 +46,11 @@ def run_report_requests(requests: DataFrame, weather_feed: DataFrame) -> DataFra
     # Spark keeps at most that many survivors per country in every task before
     # the ranking shuffle, whatever the size of a country.
     largest_n = top_req.agg(F.max("n_value")).first()[0] or 0
-    ranked = top_n_distinct_by(
+    survivors = distinct_survivors(
         readings.join(top_req.select("country").distinct(), "country", "left_semi"),
-        ["country"], "temperature", int(largest_n), SURVIVOR_ORDER, SURVIVOR_ORDER,
+        "temperature", SURVIVOR_ORDER, ["line"], partition=["country"],
     )
+    ranked = rank_within(survivors, ["country"], "temperature", int(largest_n))
     top_rows = top_req.join(ranked, "country").where(F.col("rank") <= F.col("n_value")).select(
         "request_id", F.lit(None).cast("string").alias("year"), F.lit(None).cast("double").alias("avg_temperature"),
         "rank", "temperature", "line",
