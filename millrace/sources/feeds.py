@@ -8,7 +8,7 @@ Every feed has the same shape: one row per line of a delivered file, with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 FEED_COLUMNS = ("file_name", "line_no", "line", "received_at")
@@ -47,30 +47,34 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_landed_files(spark: SparkSession, path: str, received_at=None) -> DataFrame:
-    """Raw landed text files as a line table with file names and line numbers.
-
-    Each file is read whole so that line numbers are exact; landed files are
-    bounded deliveries, and different files are read by different tasks. Lines
-    are split at line feeds only, so a carriage return stays part of its line.
-    ``received_at`` defaults to the file's modification time.
+    """Raw landed text files as a line table with file names and exact line numbers.
+
+    Files are read splittably: lines are split at line feeds only (a carriage
+    return stays part of its line, the final newline is dropped), each split
+    numbers its own lines, and the line counts of a file's earlier splits are
+    added from a small per-split aggregate. A very large file is therefore read
+    by many tasks, never whole by one. ``received_at`` defaults to the file's
+    modification time.
     """
-    files = (
-        spark.read.format("text").option("wholetext", "true").load(path)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("value").alias("_text"),
-            F.col("_metadata.file_modification_time").alias("_mtime"),
-        )
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_modification_time").alias("_mtime"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+    splits = raw.groupBy("file_name", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_name", "_split", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
     )
-    body = F.regexp_replace("_text", r"\n\z", "")
-    lines = files.select(
+    numbered = raw.join(offsets, ["file_name", "_split"])
+    line_no = F.col("_before") + F.col("_id") - F.col("_first") + 1
+    return numbered.select(
         "file_name",
+        line_no.cast("bigint").alias("line_no"),
+        "line",
         F.coalesce(F.lit(received_at).cast("timestamp"), F.col("_mtime")).alias("received_at"),
-        F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"),
-        F.col("_text"),
-    ).where(F.col("_text") != "")
-    return lines.select(
-        "file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line", "received_at"
     )
 
 

@@ -35,3 +35,20 @@ def test_landed_sales_file_feeds_the_reports(spark, scratch):
     feed = read_landed_files(spark, folder)
     assert [(r.country, r.total_revenue) for r in sales.revenue_by_country(feed).collect()] == [("Chile", 40.5)]
     assert read_lines(spark, folder).count() == 2
+
+
+def test_line_numbers_across_splits(spark, scratch):
+    folder = os.path.join(scratch, "big")
+    os.makedirs(folder)
+    lines = [f"line {i:05d}" + ("\r" if i % 7 == 0 else "") for i in range(1, 20001)]
+    write(os.path.join(folder, "big.txt"), ("\n".join(lines) + "\n").encode())
+    write(os.path.join(folder, "small.txt"), b"one\ntwo")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")  # force many splits of big.txt
+    try:
+        rows = read_landed_files(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    big = sorted((r.line_no, r.line) for r in rows if r.file_name.endswith("big.txt"))
+    assert big == list(enumerate(lines, start=1))
+    assert sorted((r.line_no, r.line) for r in rows if r.file_name.endswith("small.txt")) == [(1, "one"), (2, "two")]
