@@ -154,10 +154,11 @@ def read_hourly_sales_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def start_late_readings(stream: DataFrame, root: str, lateness: str = "3650 days", available_now: bool = True):
     """Yearly means by reading date, finalised once the reading-date watermark passes.
 
-    Event time is the reading's own date (YYYY-MM-DD). A year is written once no
-    reading dated up to ``lateness`` before the newest date seen can still
-    arrive; later readings for a finalised year are dropped as too late (Spark
-    reports them as rows dropped by the watermark).
+    Event time is the reading's own date (YYYY-MM-DD). The watermark trails the
+    newest reading date seen by ``lateness``; a year is written, once, when the
+    watermark passes its end. A reading whose year ended before the watermark in
+    force when its micro-batch starts (the one set by the batches before it) is
+    dropped as too late, and Spark reports it as a row dropped by the watermark.
     """
     readings = valid_readings(stream).where(F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"))
     dated = readings.withColumn("_day", F.try_to_timestamp("date", F.lit("yyyy-MM-dd"))).where(F.col("_day").isNotNull())
