@@ -128,3 +128,19 @@ def test_station_clusters_cover_every_city(spark):
     assert {r.cluster for r in out} <= {0, 1, 2}
     again = {r.city: r.cluster for r in t.station_clusters(feed_of(spark, lines), k=3).collect()}
     assert again == {r.city: r.cluster for r in out}
+
+
+def test_station_clusters_recover_separated_climates(spark):
+    # Made-up cities in three distinct climates: cold north, hot tropics, mild south.
+    groups = {"north": (60.0, 10.0, 0.0), "tropic": (1.0, 40.0, 30.0), "south": (40.0, 70.0, 15.0)}
+    lines = []
+    for name, (lat, lon, temp) in groups.items():
+        hemi = "S" if name == "south" else "N"
+        for i in range(8):
+            lines.append(f"2000-01-01,{temp + i * 0.1:.3f},0.1,{name}{i},X,{lat + i * 0.2:.2f}{hemi},{lon + i * 0.2:.2f}E")
+    out = t.station_clusters(feed_of(spark, lines), k=3).collect()
+    by_group = {}
+    for r in out:
+        by_group.setdefault(r.city.rstrip("0123456789"), set()).add(r.cluster)
+    assert all(len(c) == 1 for c in by_group.values())
+    assert len({next(iter(c)) for c in by_group.values()}) == 3
