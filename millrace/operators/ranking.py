@@ -2,9 +2,11 @@
 
 Picking one row per key is written as ``min(struct(order..., payload...))``: a
 declarative aggregate with a partial step in every map task, so a key holding a
-third of all rows is reduced map-side and never gathered in one task. Windows are
-used only over data already reduced to a bounded size per key (distinct scores
-with a partial limit, or a top-N result).
+third of all rows is reduced map-side and never gathered in one task. (With
+string fields in the struct Spark runs it as a sort-based aggregate: each map
+task sorts its own split, still shipping one row per key.) Windows are used only
+over data already reduced to a bounded size per key (distinct scores with a
+partial limit, or a top-N result).
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def _normalised(score: Column) -> Column:
     # -0.0 and 0.0 are one value; keep the ordering key free of the sign of zero.
     return F.when(score == 0, F.lit(0.0)).otherwise(score)

@@ -83,7 +83,6 @@ def parse_sales_lines(feed: DataFrame) -> DataFrame:
     return evaluated_once(parsed, feed.columns)
 
 
-
 def sales_rows(feed: DataFrame) -> DataFrame:
     """Lines with exactly eleven fields, headers and bad measures included."""
     return parse_sales_lines(feed).where(F.col("field_count") == SALES_FIELD_COUNT)

@@ -64,7 +64,6 @@ def parse_temperature_lines(feed: DataFrame) -> DataFrame:
     return evaluated_once(parsed, feed.columns)
 
 
-
 def temperature_rows(feed: DataFrame) -> DataFrame:
     """Lines with exactly seven fields, whatever their temperature."""
     return parse_temperature_lines(feed).where(F.col("field_count") == WEATHER_FIELD_COUNT)
