@@ -47,13 +47,14 @@ def parse_sales_lines(feed: DataFrame) -> DataFrame:
     split = stripped.select(*feed.columns, "_stripped", split_stripped("_stripped", ",").alias("_parts"))
     n = count_fields(F.col("_stripped"), F.col("_parts"))
     ok = n == SALES_FIELD_COUNT
-    typed = split.select(
+    core = split.select(
         *feed.columns,
         n.alias("field_count"),
-        *[F.when(ok, field("_parts", i + 1)).alias(name if name not in ("revenue", "quantity") else f"{name}_field")
-          for i, name in enumerate(SALES_FIELDS)],
+        F.when(ok, F.col("_parts")).alias("_fields"),
+        F.when(ok, field("_parts", 9)).alias("revenue_field"),
+        F.when(ok, field("_parts", 10)).alias("quantity_field"),
     )
-    with_text = typed.select(
+    with_text = core.select(
         "*",
         number_text("revenue_field").alias("_revenue_text"),
         number_text("quantity_field").alias("_quantity_text"),
@@ -61,6 +62,9 @@ def parse_sales_lines(feed: DataFrame) -> DataFrame:
     revenue = finite(F.col("_revenue_text").try_cast("double"))
     quantity = finite(F.col("_quantity_text").try_cast("double"))
     measured = with_text.select("*", revenue.alias("revenue"), quantity.alias("quantity"))
+    # What filters read is computed once; the rest is derived from it below and
+    # pruned by the optimizer when a report does not use it.
+    once = evaluated_once(measured, feed.columns)
     reason = (
         F.when(F.col("field_count") != SALES_FIELD_COUNT, F.lit(FIELD_COUNT))
         .when(F.col("revenue_field") == "", F.lit(EMPTY_VALUE))
@@ -68,10 +72,10 @@ def parse_sales_lines(feed: DataFrame) -> DataFrame:
         .when(F.col("quantity_field") == "", F.lit(EMPTY_VALUE))
         .when(F.col("quantity").isNull(), F.lit(BAD_NUMBER))
     )
-    parsed = measured.select(
+    return once.select(
         *feed.columns,
         "field_count",
-        *TEXT_FIELDS,
+        *[field("_fields", SALES_FIELDS.index(name) + 1).alias(name) for name in TEXT_FIELDS],
         "revenue_field",
         "quantity_field",
         "revenue",
@@ -80,7 +84,6 @@ def parse_sales_lines(feed: DataFrame) -> DataFrame:
         exact_of(F.col("_quantity_text"), F.col("quantity")).alias("quantity_exact"),
         reason.alias("reason"),
     )
-    return evaluated_once(parsed, feed.columns)
 
 
 def sales_rows(feed: DataFrame) -> DataFrame:

@@ -36,32 +36,35 @@ def parse_temperature_lines(feed: DataFrame) -> DataFrame:
     split = stripped.select(*feed.columns, "_stripped", split_stripped("_stripped", ",").alias("_parts"))
     n = count_fields(F.col("_stripped"), F.col("_parts"))
     ok = n == WEATHER_FIELD_COUNT
-    typed = split.select(
+    core = split.select(
         *feed.columns,
         n.alias("field_count"),
-        *[F.when(ok, field("_parts", i + 1)).alias(name if name != "temperature" else "temperature_field")
-          for i, name in enumerate(WEATHER_FIELDS)],
+        F.when(ok, F.col("_parts")).alias("_fields"),
+        F.when(ok, field("_parts", 2)).alias("temperature_field"),
     )
-    with_text = typed.select("*", number_text("temperature_field").alias("_temperature_text"))
+    with_text = core.select("*", number_text("temperature_field").alias("_temperature_text"))
     temperature = finite(F.col("_temperature_text").try_cast("double"))
     measured = with_text.select("*", temperature.alias("temperature"))
+    # What filters read is computed once; the rest is derived from it below and
+    # pruned by the optimizer when a report does not use it.
+    once = evaluated_once(measured, feed.columns)
     reason = (
         F.when(F.col("field_count") != WEATHER_FIELD_COUNT, F.lit(FIELD_COUNT))
         .when(F.col("temperature_field") == "", F.lit(EMPTY_VALUE))
         .when(F.col("temperature").isNull(), F.lit(BAD_NUMBER))
     )
-    parsed = measured.select(
+    named = {name: field("_fields", i + 1) for i, name in enumerate(WEATHER_FIELDS)}
+    return once.select(
         *feed.columns,
         "field_count",
-        "date",
-        year_text("date").alias("year_text"),
+        named["date"].alias("date"),
+        year_text(named["date"]).alias("year_text"),
         "temperature_field",
         "temperature",
         exact_of(F.col("_temperature_text"), F.col("temperature")).alias("temperature_exact"),
-        "uncertainty", "city", "country", "latitude", "longitude",
+        *[named[c].alias(c) for c in ("uncertainty", "city", "country", "latitude", "longitude")],
         reason.alias("reason"),
     )
-    return evaluated_once(parsed, feed.columns)
 
 
 def temperature_rows(feed: DataFrame) -> DataFrame:
