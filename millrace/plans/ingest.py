@@ -60,7 +60,11 @@ def ingest_sales(feed: DataFrame, table_path: str, quarantine_path: str) -> dict
     that years such as '' or ' 2014' survive the round trip unchanged.
     """
     accepted, quarantine = split_sales(feed)
-    write_table(sales_year_partition(accepted), table_path, partition_by=[YEAR_PARTITION])
+    # Rebalance by year before the partitioned write: adaptive execution splits
+    # a year holding a large share of the rows across tasks and merges small
+    # ones, so each year gets a few well-sized files instead of one per task.
+    by_year = sales_year_partition(accepted).hint("rebalance", YEAR_PARTITION)
+    write_table(by_year, table_path, partition_by=[YEAR_PARTITION])
     write_table(quarantine, quarantine_path)
     spark = feed.sparkSession
     return {
