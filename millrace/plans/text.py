@@ -98,8 +98,9 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     return word_occurrences(lines).agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
 
 
-# Largest map size for the frequent-items sketch; beyond it, counts are exact.
-MAX_TRACKED_WORDS = 1 << 20
+# Largest map size for the frequent-items sketch (Spark allows up to 1,000,000);
+# smaller shares than it supports are counted exactly.
+MAX_TRACKED_WORDS = 1 << 19
 
 
 def approx_frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
