@@ -99,6 +99,8 @@ def moving_average_yearly_temperature(feed: DataFrame, years: int = 10) -> DataF
     The window runs over yearly means (one row per country and year), so no
     window partition grows with the number of readings. Sums are exact.
     """
+    if isinstance(years, bool) or not isinstance(years, int) or years < 1:
+        raise ValueError(f"years must be a positive integer, got {years!r}")
     means = _country_year_means(feed).withColumn("_exact", exact_ratio(F.col("avg_temperature")))
     w = Window.partitionBy("country").orderBy("year").rangeBetween(-(years - 1), 0)
     total = F.coalesce(F.sum("_exact").over(w).cast("double"), F.lit(0.0)) + F.coalesce(
