@@ -81,6 +81,10 @@ def dedupe_sales_deliveries(spark, tables_dir):
     return quality.dedupe_sales_deliveries(_retail(spark, tables_dir))
 
 
+def repeated_line_report(spark, tables_dir):
+    return quality.repeated_line_report(_retail(spark, tables_dir))
+
+
 def country_spelling_variants(spark, tables_dir):
     return quality.country_spelling_variants(_retail(spark, tables_dir), _weather(spark, tables_dir))
 

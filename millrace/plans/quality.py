@@ -62,6 +62,31 @@ def dedupe_sales_deliveries(feed: DataFrame) -> DataFrame:
     return first_deliveries(feed).select("file_name", "line_no", "line", "received_at")
 
 
+def repeated_lines(feed: DataFrame) -> DataFrame:
+    """Lines identical to the line just before them in the same delivery.
+
+    Written as a semi-join of every line with its predecessor on (file,
+    arrival, line number - 1, line text) rather than a window over each
+    delivery, so a delivery holding a large share of the rows is spread over
+    many tasks; copies of a row are kept as rows, never multiplied.
+    """
+    previous = feed.select(
+        "file_name", "received_at", (F.col("line_no") + 1).alias("line_no"), F.col("line").alias("_previous")
+    )
+    repeats = feed.join(
+        previous,
+        (feed.file_name == previous.file_name) & (feed.received_at == previous.received_at)
+        & (feed.line_no == previous.line_no) & (feed.line == previous._previous),
+        "left_semi",
+    )
+    return repeats.select("file_name", "received_at", "line_no", "line")
+
+
+def repeated_line_report(feed: DataFrame) -> DataFrame:
+    """Sales lines that repeat the line before them, to tell entry repeats from sales."""
+    return repeated_lines(feed)
+
+
 # Surrounding white space for folding: every character up to U+0020.
 _TRIM = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 

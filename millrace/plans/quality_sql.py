@@ -36,3 +36,10 @@ COUNTRY_SPELLING_VARIANTS_SQL = with_ctes(SALES_CTES, WEATHER_CTES) + r"""
 )
 SELECT source, spelling, folded, occurrences FROM (
   SELECT *, count(*) OVER (PARTITION BY source, folded) AS n FROM folded) WHERE n >= 2"""
+
+REPEATED_LINE_REPORT_SQL = """
+SELECT f.file_name, f.received_at, f.line_no, f.line
+FROM retail_feed f
+WHERE EXISTS (SELECT 1 FROM retail_feed p
+              WHERE p.file_name = f.file_name AND p.received_at = f.received_at
+                AND p.line_no = f.line_no - 1 AND p.line = f.line)"""

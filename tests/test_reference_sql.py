@@ -80,6 +80,7 @@ CASES = {
     "sales_quality_by_file": (jobs.sales_quality_by_file, quality_sql.SALES_QUALITY_BY_FILE_SQL),
     "dedupe_sales_deliveries": (jobs.dedupe_sales_deliveries, quality_sql.DEDUPE_SALES_DELIVERIES_SQL),
     "country_spelling_variants": (jobs.country_spelling_variants, quality_sql.COUNTRY_SPELLING_VARIANTS_SQL),
+    "repeated_line_report": (jobs.repeated_line_report, quality_sql.REPEATED_LINE_REPORT_SQL),
     "validate_report_requests": (jobs.validate_report_requests, requests_sql.VALIDATE_REPORT_REQUESTS_SQL),
     "run_report_requests": (jobs.run_report_requests, requests_sql.RUN_REPORT_REQUESTS_SQL),
 }

@@ -150,3 +150,11 @@ def test_sampled_revenue_full_fraction_is_exact(spark):
     exact = dict(rows(sales.revenue_by_country(feed), "country", "total_revenue"))
     sampled = {r.country: (r.sampled_rows, r.est_revenue) for r in sales.sampled_revenue_by_country(feed, 1.0).collect()}
     assert {c: v[1] for c, v in sampled.items()} == exact
+
+
+def test_repeated_lines(spark):
+    lines = ["a,1", "a,1", "b,2", "a,1", "a,1", "a,1"]
+    feed = feed_of(spark, lines)
+    copy = feed.where("line_no = 5")
+    got = sorted(r.line_no for r in quality.repeated_line_report(feed.unionByName(copy)).collect())
+    assert got == [2, 5, 5, 6]
