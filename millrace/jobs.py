@@ -135,6 +135,10 @@ def revenue_by_order_method_year(spark, tables_dir):
     return sales.revenue_by_order_method_year(_retail(spark, tables_dir))
 
 
+def revenue_by_quarter(spark, tables_dir):
+    return sales.revenue_by_quarter(_retail(spark, tables_dir))
+
+
 def sales_line_count_by_country(spark, tables_dir):
     return sales.sales_line_count_by_country(_retail(spark, tables_dir))
 

@@ -51,6 +51,11 @@ def revenue_by_order_method_year(feed: DataFrame) -> DataFrame:
     return sum_by(revenue_rows(feed), ["order_method", "year"], "revenue", "total_revenue")
 
 
+def revenue_by_quarter(feed: DataFrame) -> DataFrame:
+    """Total revenue per (country, quarter), both verbatim text ('Q3 2014'): seasonality."""
+    return sum_by(revenue_rows(feed), ["country", "quarter"], "revenue", "total_revenue")
+
+
 def sales_line_count_by_country(feed: DataFrame) -> DataFrame:
     """Sales rows per country, valid measures or not, headers included."""
     return count_by(sales_rows(feed), ["country"], "line_count")

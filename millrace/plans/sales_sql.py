@@ -24,6 +24,10 @@ REVENUE_BY_ORDER_METHOD_YEAR_SQL = _W + f"""
 SELECT order_method, year, {exact_sum('revenue', 'revenue_exact')} AS total_revenue
 FROM revenue_rows GROUP BY order_method, year"""
 
+REVENUE_BY_QUARTER_SQL = _W + f"""
+SELECT country, quarter, {exact_sum('revenue', 'revenue_exact')} AS total_revenue
+FROM revenue_rows GROUP BY country, quarter"""
+
 SALES_LINE_COUNT_BY_COUNTRY_SQL = _W + """
 SELECT country, count(*) AS line_count FROM sales_rows GROUP BY country"""
 

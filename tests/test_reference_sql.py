@@ -17,6 +17,7 @@ CASES = {
     "revenue_by_product_line_year": (jobs.revenue_by_product_line_year, sales_sql.REVENUE_BY_PRODUCT_LINE_YEAR_SQL),
     "sales_line_count_by_country": (jobs.sales_line_count_by_country, sales_sql.SALES_LINE_COUNT_BY_COUNTRY_SQL),
     "revenue_by_order_method_year": (jobs.revenue_by_order_method_year, sales_sql.REVENUE_BY_ORDER_METHOD_YEAR_SQL),
+    "revenue_by_quarter": (jobs.revenue_by_quarter, sales_sql.REVENUE_BY_QUARTER_SQL),
     "city_climate": (jobs.city_climate, temperatures_sql.CITY_CLIMATE_SQL),
     "avg_price_by_country": (jobs.avg_price_by_country, sales_sql.AVG_PRICE_BY_COUNTRY_SQL),
     "avg_price_by_product_country": (jobs.avg_price_by_product_country, sales_sql.AVG_PRICE_BY_PRODUCT_COUNTRY_SQL),
