@@ -141,12 +141,17 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 # Arrivals per hour ---------------------------------------------------------------
 
 def start_hourly_sales_arrivals(stream: DataFrame, root: str, available_now: bool = True):
-    """Tumbling hours of arrival; each hour is appended once its watermark passes."""
-    return start_appends(hourly_sales_arrivals(stream), f"{root}/hours", f"{root}/checkpoint", available_now)
+    """Tumbling hours of arrival, kept current in update mode.
+
+    Every changed hour is written with its current totals, so the result covers
+    every landed row at any time, the open hour included; the one-hour
+    watermark on arrival time only lets Spark drop the state of closed hours.
+    """
+    return start_updates(hourly_sales_arrivals(stream), root, available_now)
 
 
 def read_hourly_sales_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/hours")
+    return latest_versions(spark, f"{root}/versions", ["window_start", "country"])
 
 
 # Late readings with a watermark ----------------------------------------------------

@@ -68,9 +68,8 @@ def test_hourly_arrivals_stream_equals_batch(spark, scratch):
     late = feed_of(spark, EDGE[6:], file_name="landing/f-001.csv", received_at="2024-03-01 13:40:00")
     land(early, landing, "g1")
     land(late, landing, "g2")
-    tail = feed_of(spark, EDGE[:1], file_name="landing/f-002.csv", received_at="2024-03-02 09:00:00")
-    land(tail, landing, "g3")
     sj.start_hourly_sales_arrivals(sj.feed_stream(spark, landing + "/*"), os.path.join(scratch, "h")).awaitTermination()
     got = sj.read_hourly_sales_arrivals(spark, os.path.join(scratch, "h")).collect()
-    want = [r for r in sales.hourly_sales_arrivals(early.unionByName(late)).collect()]
+    # Every landed row is covered, the newest (still open) hour included.
+    want = sales.hourly_sales_arrivals(early.unionByName(late)).collect()
     assert mismatches(got, want) == []
