@@ -5,6 +5,10 @@ commits it in a ``DeliveryLedger``; ``run_until_done`` repeats that until every
 delivery is applied. Any stop, at any point, is followed by a plain rerun: the
 result after all deliveries equals the one-shot batch report, whatever the
 batch sizes, with no delivery lost or applied twice.
+
+Each batch reads only its own arrival-time range of the feed. For feeds that
+land in arrival order, pass ``lookback`` (e.g. '1 day') so that the search for
+pending deliveries also reads only recent arrivals instead of the whole history.
 """
 
 from __future__ import annotations
