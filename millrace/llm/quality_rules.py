@@ -62,7 +62,7 @@ def _ngrams(words: Words, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.n
         yield runs, np.minimum(words.offsets, len(runs))
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = 2000, chars: int = 4096, rounds: int = 150) -> QualityModel:
+def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = 1000, chars: int = 2048, rounds: int = 80) -> QualityModel:
     """Fits on at most `per_class` labelled texts of each class and `chars` characters of each.
 
     Every fourth text is kept for the calibration. Without texts of both classes
@@ -72,15 +72,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality"
     weights = np.zeros((_KINDS, 1 << TABLE_BITS))
     if len(set(classes.tolist())) < 2:
         return QualityModel(weights, offset=40.0)
-    words = find_words(pa.array(texts, pa.large_string()))
-    hashes = hash_spans(words.data, words.start, words.end)
-    grams = []
-    for slots, first in _ngrams(words, hashes):
-        sizes = np.diff(first)
-        text = np.repeat(np.arange(len(texts)), sizes)
-        cell, n = np.unique(text * (1 << TABLE_BITS) + slots, return_counts=True)
-        text, slot = cell >> TABLE_BITS, cell & ((1 << TABLE_BITS) - 1)
-        grams.append((text, slot, n / np.maximum(1, sizes)[text]))
+    grams = _shares(pa.array(texts, pa.large_string()))
     spare = np.arange(len(texts)) % 4 == 3
     even = np.where(spare, 0, 1 / np.bincount(classes[~spare], minlength=2).clip(1)[classes] / 2)
     score = lambda w: sum(np.bincount(t, w[k][s] * v, len(texts)) for k, (t, s, v) in enumerate(grams))
@@ -94,6 +86,20 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality"
     return QualityModel(weights, *fit_probability(score(weights)[spare], classes[spare], shares[spare]))
 
 
+def _shares(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each kind of n-gram the texts, table slots and the slots' share in the text, slice by slice to save memory."""
+    found: list[list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = [[] for _ in range(_KINDS)]
+    for begin, end in slices(texts, 256 << 10):
+        words = find_words(texts[begin:end])
+        for kind, (slots, first) in enumerate(_ngrams(words, hash_spans(words.data, words.start, words.end))):
+            sizes = np.diff(first)
+            cell, n = np.unique((np.repeat(np.arange(end - begin), sizes) << TABLE_BITS) + slots, return_counts=True)
+            text = cell >> TABLE_BITS
+            share = (n / sizes[text]).astype(np.float32)
+            found[kind].append(((text + begin).astype(np.int32), (cell & ((1 << TABLE_BITS) - 1)).astype(np.int32), share))
+    return [tuple(np.concatenate(x) for x in zip(*parts, strict=True)) for parts in found]
+
+
 def _repeats(values: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Which values occur more than once in their text."""
     own = mix(values + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
