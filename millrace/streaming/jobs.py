@@ -6,7 +6,7 @@ returns the running query. The matching ``read_*`` function returns the current
 result as a batch DataFrame. After the whole feed is consumed each result equals
 the batch report of the same name; files landing late (old periods arriving
 late) still count, because no aggregation here uses a watermark on the period a
-line describes, except ``start_late_readings`` which exists to do exactly that.
+line describes. ``start_late_readings`` finalises years by arrival time.
 """
 
 from __future__ import annotations
@@ -27,14 +27,15 @@ from millrace.sources.weather import valid_readings
 from millrace.streaming.sinks import latest_versions, start_appends, start_updates
 
 
-def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Landed Parquet line files as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(landing)
-    )
+def feed_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Landed Parquet line files as a stream, whatever their modification time.
+
+    Each micro-batch takes all new files unless ``files_per_trigger`` limits them.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", "36500d")
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing)
 
 
 def _exact_parts(df: DataFrame, value: str):
@@ -144,8 +145,8 @@ def start_hourly_sales_arrivals(stream: DataFrame, root: str, available_now: boo
     """Tumbling hours of arrival, kept current in update mode.
 
     Every changed hour is written with its current totals, so the result covers
-    every landed row at any time, the open hour included; the one-hour
-    watermark on arrival time only lets Spark drop the state of closed hours.
+    every landed row at any time, the open hour included, in whatever order files
+    are read.
     """
     return start_updates(hourly_sales_arrivals(stream), root, available_now)
 
@@ -154,24 +155,22 @@ def read_hourly_sales_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return latest_versions(spark, f"{root}/versions", ["window_start", "country"])
 
 
-# Late readings with a watermark ----------------------------------------------------
+# Yearly means, final once corrections stop ----------------------------------------
 
-def start_late_readings(stream: DataFrame, root: str, lateness: str = "3650 days", available_now: bool = True):
-    """Yearly means by reading date, finalised once the reading-date watermark passes.
+def start_late_readings(stream: DataFrame, root: str, quiet: str = "30 days", lateness: str = "1 day",
+                        available_now: bool = True):
+    """Yearly means, finalised when no more readings of the year arrive for ``quiet``.
 
-    Event time is the reading's own date (YYYY-MM-DD). The watermark trails the
-    newest reading date seen by ``lateness``; a year is written, once, when the
-    watermark passes its end. A reading whose year ended before the watermark in
-    force when its micro-batch starts (the one set by the batches before it) is
-    dropped as too late, and Spark reports it as a row dropped by the watermark.
+    A session gathers a year's readings that land less than ``quiet`` apart, however
+    old the year is. It is written once, when the watermark on arrival time, which
+    trails the newest arrival by ``lateness``, has passed its end. A year's first
+    session is its final mean; later sessions hold corrections that came too late.
     """
-    readings = valid_readings(stream).where(F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"))
-    dated = readings.withColumn("_day", F.try_to_timestamp("date", F.lit("yyyy-MM-dd"))).where(F.col("_day").isNotNull())
-    year_end = F.add_months(F.trunc("_day", "year"), 12).cast("timestamp")
-    keyed = dated.withColumn("year_end", year_end).withWatermark("year_end", lateness)
-    yearly = keyed.groupBy("year_end").agg(*_exact_parts(keyed, "temperature"))
-    out = yearly.select(
-        (F.year("year_end") - 1).alias("year"),
+    readings = valid_readings(stream).withColumn("year", year_int("year_text")).where(F.col("year").isNotNull())
+    keyed = readings.withWatermark("received_at", lateness)
+    sessions = keyed.groupBy("year", F.session_window("received_at", quiet).alias("w")).agg(*_exact_parts(keyed, "temperature"))
+    out = sessions.select(
+        "year", F.col("w.start").alias("first_arrival"),
         F.try_divide(_total(), F.col("_n").cast("double")).alias("avg_temperature"),
         F.col("_n").alias("readings"),
     )
@@ -179,4 +178,13 @@ def start_late_readings(stream: DataFrame, root: str, lateness: str = "3650 days
 
 
 def read_late_readings(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/years")
+    """The final mean of each year and the number of readings in it."""
+    first = F.min(F.struct("first_arrival", "avg_temperature", "readings")).alias("s")
+    return spark.read.parquet(f"{root}/years").groupBy("year").agg(first).select("year", "s.avg_temperature", "s.readings")
+
+
+def read_late_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of readings that arrived after their year was final."""
+    sessions = spark.read.parquet(f"{root}/years")
+    final = sessions.groupBy("year").agg(F.min("first_arrival").alias("final"))
+    return sessions.join(final, "year").where("first_arrival > final").drop("final")

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import os
-import time
 import unicodedata
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.plans import sales, text
 from millrace.sources.feeds import read_table
@@ -48,22 +48,19 @@ def test_revenue_forecast_matches_least_squares(spark, tables):
         assert row.forecast_revenue == pytest.approx(slope * (years[-1] + 1) + intercept, rel=1e-6, abs=1e-3)
 
 
-def test_watermark_finalises_and_drops_late_readings(spark, scratch):
+def test_years_are_final_once_corrections_stop(spark, scratch):
     landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
-    first = [f"{y}-06-01,{float(y - 1990)},0.1,A,X,1N,1E" for y in range(2000, 2011)]
-    first += ["2003-07-01,100.0,0.1,B,X,1N,1E"]
-    late = ["1990-06-01,-50.0,0.1,A,X,1N,1E", "2009-08-01,7.0,0.1,A,X,1N,1E"]
-    feed_of(spark, first).coalesce(1).write.parquet(os.path.join(landing, "g1"))
-    feed_of(spark, ["2010-07-01,20.0,0.1,A,X,1N,1E"], file_name="landing/f-2.csv").coalesce(1).write.parquet(
-        os.path.join(landing, "g2"))
-    time.sleep(1)  # the late file lands strictly after the others
-    feed_of(spark, late, file_name="landing/f-late.csv").coalesce(1).write.parquet(os.path.join(landing, "g3"))
-    sj.start_late_readings(sj.feed_stream(spark, landing + "/*"), root, lateness="1826 days").awaitTermination()
-    out = {r.year: (r.avg_temperature, r.readings) for r in sj.read_late_readings(spark, root).collect()}
-    # After the first file the watermark is five years before the end of 2010, so
-    # years up to 2005 are final; the 1990 reading lands two files later and is dropped.
-    assert 1990 not in out
-    assert out and max(out) <= 2005
-    for year, (mean, n) in out.items():
-        values = [float(y - 1990) for y in range(2000, 2011) if y == year] + ([100.0] if year == 2003 else [])
-        assert (mean, n) == (sum(values) / len(values), len(values))
+    arrivals = {
+        "2024-01-01": ["1850-06-01,10.0,0.1,A,X,1N,1E", "2000-06-01,1.0,0.1,A,X,1N,1E"],
+        "2024-01-20": ["1850-07-01,20.0,0.1,A,X,1N,1E"],  # in time
+        "2024-06-01": ["1850-08-01,90.0,0.1,A,X,1N,1E"],  # too late
+        "2024-12-01": ["2001-06-01,5.0,0.1,A,X,1N,1E"],  # still open
+    }
+    for day, lines in arrivals.items():
+        feed = feed_of(spark, lines, file_name=f"{day}.csv").withColumn("received_at", F.to_timestamp(F.lit(day)))
+        feed.coalesce(1).write.mode("append").parquet(landing)
+    sj.start_late_readings(sj.feed_stream(spark, landing), root).awaitTermination()
+    final = {r.year: (r.avg_temperature, r.readings) for r in sj.read_late_readings(spark, root).collect()}
+    assert final == {1850: (15.0, 2), 2000: (1.0, 1)}
+    late = sj.read_late_corrections(spark, root).collect()
+    assert [(r.year, r.avg_temperature) for r in late] == [(1850, 90.0)]
