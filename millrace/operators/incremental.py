@@ -5,7 +5,7 @@ jobs apply deliveries in batches, in arrival order, and record each applied
 batch in a ledger kept on the shared file system:
 
     <root>/planned/batch=<n>/attempt=<token>/   the deliveries chosen for batch n
-    <root>/commits/batch=<n>/attempt=<token>/   written last: batch n is applied
+    <root>/commits/batch=<n>/attempt=<token>/   written last, one file with one row: batch n is applied
 
 Data of a batch is written into folders named by its batch and attempt before
 the commit record. Readers keep only committed (batch, attempt) pairs, so a run
@@ -76,40 +76,27 @@ class DeliveryLedger:
         committed = self.committed() if committed is None else committed
         if not committed:
             return self.spark.createDataFrame([], DELIVERY_SCHEMA)
-        paths = [f"{self.root}/commits/batch={b}/attempt={a}" for b, a in committed]
+        paths = [f"{self.root}/planned/batch={b}/attempt={a}" for b, a in committed]
         return self.spark.read.schema(DELIVERY_SCHEMA).parquet(*paths)
 
     def next_batch(self, committed: list[tuple[int, str]] | None = None) -> int:
         committed = self.committed() if committed is None else committed
         return committed[-1][0] + 1 if committed else 0
 
-    def pending(self, feed: DataFrame, committed: list[tuple[int, str]] | None = None,
-                lookback: str | None = None) -> DataFrame:
-        """Deliveries of ``feed`` not yet committed.
-
-        With ``lookback`` (an interval such as '1 day'), only deliveries that
-        landed no earlier than the newest committed one minus the lookback are
-        considered. For feeds that land in arrival order this turns the scan of
-        the whole history into a scan of its recent part (Parquet statistics on
-        ``received_at`` skip the rest); without it the check is exhaustive.
-        """
+    def pending(self, feed: DataFrame, committed: list[tuple[int, str]] | None = None) -> DataFrame:
+        """Deliveries of ``feed`` not yet committed, however late they landed."""
         done = self.committed_deliveries(committed)
-        if lookback is not None:
-            newest = done.agg(F.max("received_at")).first()[0]
-            if newest is not None:
-                feed = feed.where(F.col("received_at") >= F.lit(newest) - F.expr(f"INTERVAL {lookback}"))
         landed = feed.select(*DELIVERY).distinct()
         return landed.join(done, list(DELIVERY), "left_anti")
 
-    def plan(self, feed: DataFrame, max_deliveries: int | None,
-             lookback: str | None = None) -> tuple[int, str, DataFrame] | None:
+    def plan(self, feed: DataFrame, max_deliveries: int | None) -> tuple[int, str, DataFrame] | None:
         """Choose and record the next batch: the earliest pending deliveries.
 
         Returns (batch, attempt, deliveries) with the deliveries read back from
         the recorded plan, or None when nothing is pending.
         """
         committed = self.committed()
-        pending = self.pending(feed, committed, lookback).orderBy("received_at", "file_name")
+        pending = self.pending(feed, committed).orderBy("received_at", "file_name")
         chosen = pending.limit(max_deliveries) if max_deliveries else pending
         batch, attempt = self.next_batch(committed), new_attempt()
         path = f"{self.root}/planned/batch={batch}/attempt={attempt}"
@@ -119,11 +106,13 @@ class DeliveryLedger:
             return None
         return batch, attempt, planned
 
-    def commit(self, batch: int, attempt: str, deliveries: DataFrame) -> None:
-        """Mark a batch applied; must be the last write of the batch."""
-        deliveries.select(*DELIVERY).write.mode("errorifexists").parquet(
-            f"{self.root}/commits/batch={batch}/attempt={attempt}"
-        )
+    def commit(self, batch: int, attempt: str) -> None:
+        """Mark a batch applied; must be the last write of the batch.
+
+        The mark is a single file, so it is there or not, but never in part.
+        """
+        mark = self.spark.range(0, 1, 1, 1).select(F.lit(attempt).alias("attempt"))
+        mark.write.mode("errorifexists").parquet(f"{self.root}/commits/batch={batch}/attempt={attempt}")
 
 
 _COMMITTED = re.compile(r"/commits/batch=(\d+)/attempt=([^/]+)/")
@@ -136,8 +125,9 @@ def batch_rows(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     Parquet scan applies with its statistics; the semi-join then keeps exactly
     the planned deliveries.
     """
-    lo, hi = deliveries.agg(F.min("received_at"), F.max("received_at")).first()
-    window = feed.where(F.col("received_at").between(F.lit(lo), F.lit(hi)))
+    # As microseconds: local times would be ambiguous when clocks go back.
+    lo, hi = deliveries.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
+    window = feed.where(F.col("received_at").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))))
     return window.join(deliveries, list(DELIVERY), "left_semi")
 
 

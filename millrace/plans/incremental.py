@@ -6,9 +6,8 @@ delivery is applied. Any stop, at any point, is followed by a plain rerun: the
 result after all deliveries equals the one-shot batch report, whatever the
 batch sizes, with no delivery lost or applied twice.
 
-Each batch reads only its own arrival-time range of the feed. For feeds that
-land in arrival order, pass ``lookback`` (e.g. '1 day') so that the search for
-pending deliveries also reads only recent arrivals instead of the whole history.
+Each batch reads only its own arrival-time range of the feed; the search for
+pending deliveries reads the delivery columns of the whole feed.
 """
 
 from __future__ import annotations
@@ -42,7 +41,7 @@ def _paths(root: str) -> dict[str, str]:
     return {"ledger": f"{root}/ledger", "data": f"{root}/data", "quarantine": f"{root}/quarantine"}
 
 
-def ingest_sales_increment(feed: DataFrame, root: str, max_deliveries: int | None = None, lookback: str | None = None,
+def ingest_sales_increment(feed: DataFrame, root: str, max_deliveries: int | None = None,
                            commit: bool = True) -> int | None:
     """Ingest the next batch of deliveries into the sales table under ``root``.
 
@@ -54,7 +53,7 @@ def ingest_sales_increment(feed: DataFrame, root: str, max_deliveries: int | Non
     spark = feed.sparkSession
     paths = _paths(root)
     ledger = DeliveryLedger(spark, paths["ledger"])
-    planned = ledger.plan(feed, max_deliveries, lookback)
+    planned = ledger.plan(feed, max_deliveries)
     if planned is None:
         return None
     batch, attempt, deliveries = planned
@@ -63,7 +62,7 @@ def ingest_sales_increment(feed: DataFrame, root: str, max_deliveries: int | Non
     accepted.write.mode("errorifexists").parquet(f"{paths['data']}/{where}")
     quarantine.write.mode("errorifexists").parquet(f"{paths['quarantine']}/{where}")
     if commit:
-        ledger.commit(batch, attempt, deliveries)
+        ledger.commit(batch, attempt)
     return batch
 
 
@@ -90,7 +89,7 @@ def _revenue_parts(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_revenue_increment(feed: DataFrame, root: str, max_deliveries: int | None = None, lookback: str | None = None,
+def upsert_revenue_increment(feed: DataFrame, root: str, max_deliveries: int | None = None,
                              commit: bool = True) -> int | None:
     """Merge the next batch's (country, year) revenue into the stored totals.
 
@@ -102,7 +101,7 @@ def upsert_revenue_increment(feed: DataFrame, root: str, max_deliveries: int | N
     paths = _paths(root)
     ledger = DeliveryLedger(spark, paths["ledger"])
     current = latest_committed(spark, paths["data"], ledger)
-    planned = ledger.plan(feed, max_deliveries, lookback)
+    planned = ledger.plan(feed, max_deliveries)
     if planned is None:
         return None
     batch, attempt, deliveries = planned
@@ -115,7 +114,7 @@ def upsert_revenue_increment(feed: DataFrame, root: str, max_deliveries: int | N
     )
     merged.write.mode("errorifexists").parquet(f"{paths['data']}/batch={batch}/attempt={attempt}")
     if commit:
-        ledger.commit(batch, attempt, deliveries)
+        ledger.commit(batch, attempt)
     return batch
 
 
@@ -132,7 +131,7 @@ def read_revenue_totals(spark: SparkSession, root: str) -> DataFrame:
 _PRICE_STATE = ("product", "country", "price", "received_at", "file_name", "line_no")
 
 
-def upsert_prices_increment(feed: DataFrame, root: str, max_deliveries: int | None = None, lookback: str | None = None,
+def upsert_prices_increment(feed: DataFrame, root: str, max_deliveries: int | None = None,
                             commit: bool = True) -> int | None:
     """Merge the next batch of price deliveries into the current price table.
 
@@ -143,7 +142,7 @@ def upsert_prices_increment(feed: DataFrame, root: str, max_deliveries: int | No
     paths = _paths(root)
     ledger = DeliveryLedger(spark, paths["ledger"])
     current = latest_committed(spark, paths["data"], ledger)
-    planned = ledger.plan(feed, max_deliveries, lookback)
+    planned = ledger.plan(feed, max_deliveries)
     if planned is None:
         return None
     batch, attempt, deliveries = planned
@@ -155,7 +154,7 @@ def upsert_prices_increment(feed: DataFrame, root: str, max_deliveries: int | No
     merged = best.select("product", "country", "_b.price", "_b.received_at", "_b.file_name", "_b.line_no")
     merged.write.mode("errorifexists").parquet(f"{paths['data']}/batch={batch}/attempt={attempt}")
     if commit:
-        ledger.commit(batch, attempt, deliveries)
+        ledger.commit(batch, attempt)
     return batch
 
 
@@ -169,10 +168,10 @@ def read_current_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_until_done(step: Callable[..., int | None], feed: DataFrame, root: str,
-                   max_deliveries: int | None = None, lookback: str | None = None) -> int:
+                   max_deliveries: int | None = None) -> int:
     """Apply batches until no delivery is pending; returns the number applied."""
     applied = 0
-    while step(feed, root, max_deliveries, lookback) is not None:
+    while step(feed, root, max_deliveries) is not None:
         applied += 1
     return applied
 

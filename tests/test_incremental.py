@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import time
 
+from millrace.operators.incremental import DeliveryLedger, batch_rows
 from millrace.plans import incremental, ingest, prices, sales
 from millrace.sources.feeds import read_table
 from tests.compare import mismatches
-from tests.conftest import data_dir
+from tests.conftest import data_dir, feed_of
 
 COLUMNS = incremental.INCREMENTAL_SALES_COLUMNS
 
@@ -53,9 +55,26 @@ def test_empty_before_first_batch(spark, scratch):
     assert incremental.read_revenue_totals(spark, os.path.join(scratch, "nothing")).count() == 0
 
 
-def test_lookback_gives_the_same_table(spark, scratch):
-    feed = read_table(spark, data_dir("sf0.01"), "retail_feed")
-    root = os.path.join(scratch, "lookback")
-    incremental.run_until_done(incremental.ingest_sales_increment, feed, root, 2, lookback="1 day")
-    done = incremental.read_ingested_sales(spark, root).collect()
-    assert mismatches(done, ingest.ingest_sales_table(feed).select(*COLUMNS).collect()) == []
+def test_repeated_autumn_hour_loses_nothing(spark, scratch, monkeypatch):
+    # Both deliveries land at 01:30 local time in New York, before and after clocks go back.
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        deliveries = spark.sql(
+            "SELECT file_name, timestamp_micros(at) AS received_at FROM VALUES "
+            "('f1', 1730611800000000), ('f2', 1730615400000000), ('f3', 1730619000000000) AS t(file_name, at)")
+        assert batch_rows(deliveries, deliveries).count() == 3
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_a_batch_without_its_mark_is_pending(spark, scratch):
+    ledger = DeliveryLedger(spark, os.path.join(scratch, "ledger"))
+    feed = feed_of(spark, ["a", "b"])
+    batch, attempt, planned = ledger.plan(feed, None)
+    assert ledger.pending(feed).count() == planned.count() == 1
+    ledger.commit(batch, attempt)
+    assert ledger.pending(feed).count() == 0
+    marks = os.path.join(scratch, "ledger", "commits", f"batch={batch}", f"attempt={attempt}")
+    assert len([f for f in os.listdir(marks) if f.startswith("part-")]) == 1
