@@ -21,12 +21,8 @@ def as_column(col: str | Column) -> Column:
 
 
 def without_trailing_separators(line: str | Column, sep: str) -> Column:
-    """The line with every trailing run of ``sep`` removed.
-
-    ``\\z`` anchors at the very end of the text; ``$`` would also match before a
-    final carriage return and strip separators that are not trailing.
-    """
-    return F.regexp_replace(as_column(line), re.escape(sep) + r"+\z", "")
+    """The line with every trailing run of ``sep`` (one character) removed."""
+    return F.rtrim(as_column(line), F.lit(sep))
 
 
 def split_fields(line: str | Column, sep: str) -> Column:

@@ -8,8 +8,8 @@ zero reads as zero.
 
 Besides the double, readers keep the value as an exact decimal. Sums and means
 are taken over the decimals, so totals are exact and do not change with the
-order or partitioning of the rows; values too large for the decimal fall back to
-double arithmetic.
+order or partitioning of the rows; values that the decimal can't hold to the last
+digit are summed as doubles.
 """
 
 from __future__ import annotations
@@ -53,8 +53,9 @@ def parse_double(field: str | Column) -> Column:
 
 
 def exact_of(text: Column, value: Column) -> Column:
-    """Exact decimal of a parsed number, null when absent or too large for it."""
-    return F.when(F.abs(value) < EXACT_LIMIT, text.try_cast(EXACT_TYPE))
+    """Exact decimal of a parsed number, null when absent or when it has too many digits for it."""
+    exact = text.try_cast(EXACT_TYPE)
+    return F.when((F.abs(value) < EXACT_LIMIT) & (exact.cast("double") == value), exact)
 
 
 def parse_integer(field: str | Column) -> Column:

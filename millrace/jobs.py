@@ -368,7 +368,7 @@ def _fresh_state(spark, name):
 
 def incremental_sales_ingest(spark, tables_dir):
     """Ingest every delivery in arrival-ordered batches; return the committed table."""
-    feed = read_table(spark, tables_dir, "retail_feed", spread_small=False)
+    feed = read_table(spark, tables_dir, "retail_feed")
     root = _fresh_state(spark, "incremental_sales_ingest")
     incremental.run_until_done(incremental.ingest_sales_increment, feed, root,
                                incremental.deliveries_per_batch(feed, INCREMENTAL_BATCHES))
@@ -377,7 +377,7 @@ def incremental_sales_ingest(spark, tables_dir):
 
 def upsert_revenue_by_country_year(spark, tables_dir):
     """Merge the deliveries batch by batch into stored totals; return the stored table."""
-    feed = read_table(spark, tables_dir, "retail_feed", spread_small=False)
+    feed = read_table(spark, tables_dir, "retail_feed")
     root = _fresh_state(spark, "upsert_revenue_by_country_year")
     incremental.run_until_done(incremental.upsert_revenue_increment, feed, root,
                                incremental.deliveries_per_batch(feed, INCREMENTAL_BATCHES))
@@ -386,7 +386,7 @@ def upsert_revenue_by_country_year(spark, tables_dir):
 
 def upsert_latest_prices_incrementally(spark, tables_dir):
     """Merge price deliveries batch by batch into the current price table."""
-    feed = read_table(spark, tables_dir, "price_lines", spread_small=False)
+    feed = read_table(spark, tables_dir, "price_lines")
     root = _fresh_state(spark, "upsert_latest_prices")
     incremental.run_until_done(incremental.upsert_prices_increment, feed, root,
                                incremental.deliveries_per_batch(feed, INCREMENTAL_BATCHES))

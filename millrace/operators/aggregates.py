@@ -6,9 +6,9 @@ final aggregate after the shuffle. A hot key therefore never ships more than one
 partial row per map task.
 
 Sums are exact: each measure carries a decimal twin (``*_exact``) and the sum is
-taken over the decimals, then converted to double once. Values too large for the
-decimal are summed as doubles and added on. Results do not change with row order,
-partitioning or adaptive re-planning.
+taken over the decimals, then converted to double once. Values that the decimal
+can't hold are summed as doubles and added on. Means of ratios are plain double
+averages.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.fields import as_column
-from millrace.functions.numbers import exact_ratio
 
 
 def exact_sum(value: str | Column, exact: str | Column) -> Column:
@@ -74,5 +73,4 @@ def mean_of_ratios_by(df: DataFrame, keys: Sequence[str], num: str, den: str, na
     """
     valid = df.where(F.col(num).isNotNull() & F.col(den).isNotNull())
     ratio = F.when(F.col(den) != 0, F.try_divide(F.col(num), F.col(den)))
-    rows = valid.select(*keys, ratio.alias("_ratio")).select(*keys, "_ratio", exact_ratio(F.col("_ratio")).alias("_ratio_exact"))
-    return rows.groupBy(*keys).agg(exact_mean("_ratio", "_ratio_exact").alias(name))
+    return valid.groupBy(*keys).agg(F.avg(ratio).alias(name))

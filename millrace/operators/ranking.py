@@ -85,12 +85,16 @@ def top_n_distinct(
 ) -> DataFrame:
     """The N highest (or lowest) distinct scores, one whole row each, with a rank.
 
-    Plan: partial/final aggregate to one survivor per distinct value, then a
-    top-N sort that keeps only N rows per task before its single-task merge.
+    The Nth distinct score is found first, from the scores alone. Only rows that
+    reach it take part in the aggregate that picks one survivor per value.
     """
     n = clamp_n(n)
-    survivors = distinct_survivors(df, score, tie_break, payload)
     direction = F.desc(score) if descending else F.asc(score)
+    scores = df.where(F.col(score).isNotNull()).select(_normalised(F.col(score)).alias(score)).distinct()
+    best = scores.orderBy(direction).limit(n)
+    cutoff = best.agg((F.min if descending else F.max)(score)).scalar()
+    reached = F.col(score) >= cutoff if descending else F.col(score) <= cutoff
+    survivors = distinct_survivors(df.where(reached), score, tie_break, payload)
     top = survivors.orderBy(direction).limit(n)
     # The window only ever sees the N rows kept by the limit.
     return top.withColumn("rank", F.row_number().over(Window.orderBy(direction)).cast("int"))

@@ -216,8 +216,8 @@ def sampled_revenue_by_country(feed: DataFrame, fraction: float = 0.01, seed: in
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be in (0, 1], got {fraction!r}")
-    rows = revenue_rows(feed)
-    kept = rows if fraction == 1 else rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    # Sampling lines before they are parsed gives each row the same chance.
+    kept = revenue_rows(feed if fraction == 1 else feed.sample(withReplacement=False, fraction=fraction, seed=seed))
     return kept.groupBy("country").agg(
         F.count(F.lit(1)).alias("sampled_rows"),
         (exact_sum("revenue", "revenue_exact") / F.lit(float(fraction))).alias("est_revenue"),
@@ -254,12 +254,10 @@ def revenue_forecast_by_country(feed: DataFrame) -> DataFrame:
 def hourly_sales_arrivals(feed: DataFrame) -> DataFrame:
     """Sales rows landed and revenue received per country in each UTC hour of arrival.
 
-    Works on a batch or a streaming feed: windows follow ``received_at``, so for
-    a stream no row is late and a short watermark finalises each hour.
+    Works on a batch or a streaming feed. There is no watermark: files read out of
+    arrival order count as well, and the state is one row per hour and country.
     """
     rows = sales_rows(feed)
-    if feed.isStreaming:
-        rows = rows.withWatermark("received_at", "1 hour")
     hourly = rows.groupBy(F.window("received_at", "1 hour").alias("w"), "country").agg(
         F.count(F.lit(1)).alias("lines"),
         exact_sum("revenue", "revenue_exact").alias("revenue"),

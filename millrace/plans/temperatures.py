@@ -192,28 +192,17 @@ def approx_temperature_quantiles_by_country(feed: DataFrame, accuracy: int = 100
 def temperature_anomalies(feed: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Readings more than ``threshold`` standard deviations from their city's month norm.
 
-    The baseline per (country, city, month) is an aggregate with exact sums;
+    The baseline per (country, city, month) is an aggregate;
     readings are then joined to it (the planner broadcasts the baseline when its
     measured size allows, else shuffles both sides). A deviation of zero flags
     nothing.
     """
     readings = valid_readings(feed).withColumn("month", iso_month("date")).where(F.col("month").isNotNull())
-    squared = readings.withColumn("_sq", F.col("temperature") * F.col("temperature")).withColumn(
-        "_sq_exact", F.col("temperature_exact") * F.col("temperature_exact")
-    )
     keys = ["country", "city", "month"]
-    base = squared.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        exact_sum("temperature", "temperature_exact").alias("_sum"),
-        exact_sum("_sq", "_sq_exact").alias("_sumsq"),
-        F.min("temperature").alias("_lo"),
-        F.max("temperature").alias("_hi"),
-    )
-    mean = F.col("_sum") / F.col("_n")
-    var = F.greatest(F.col("_sumsq") / F.col("_n") - mean * mean, F.lit(0.0))
-    baseline = base.select(
-        *keys, mean.alias("_mean"),
-        F.when(F.col("_lo") == F.col("_hi"), F.lit(0.0)).otherwise(F.sqrt(var)).alias("_std"),
+    constant = F.min("temperature") == F.max("temperature")
+    baseline = readings.groupBy(*keys).agg(
+        F.avg("temperature").alias("_mean"),
+        F.when(constant, F.lit(0.0)).otherwise(F.stddev_pop("temperature")).alias("_std"),
     )
     joined = readings.join(baseline, on=keys, how="inner")
     z = (F.col("temperature") - F.col("_mean")) / F.col("_std")

@@ -98,8 +98,7 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     return word_occurrences(lines).agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
 
 
-# Largest map size for the frequent-items sketch (Spark allows up to 1,000,000);
-# smaller shares than it supports are counted exactly.
+# Largest map size that Spark's frequent-items sketch takes, as a power of two.
 MAX_TRACKED_WORDS = 1 << 19
 
 
@@ -115,11 +114,9 @@ def approx_frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
     if not 0 < share <= 1:
         raise ValueError(f"share must be in (0, 1], got {share!r}")
     tracked = 1 << max(4, math.ceil(math.log2(16.0 / share)))
-    occ = word_occurrences(lines)
     if tracked > MAX_TRACKED_WORDS:
-        counts = occ.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-        total = counts.agg(F.sum("count")).scalar()
-        return counts.where(F.col("count") >= F.lit(share) * total)
+        raise ValueError(f"the sketch serves shares of at least {16.0 / MAX_TRACKED_WORDS}; use word_count for {share!r}")
+    occ = word_occurrences(lines)
     k = math.ceil(2.0 / share) + 1
     sketch = occ.agg(
         F.expr(f"approx_top_k(word, {k}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("_total")

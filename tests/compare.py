@@ -39,8 +39,15 @@ def normalised(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-def mismatches(actual, expected, limit: int = 5) -> list[str]:
-    """Differences between two row lists (order ignored), as readable lines."""
+def mismatches(actual, expected, limit: int = 5, digits: int | None = None) -> list[str]:
+    """Differences between two row lists (order ignored), as readable lines.
+
+    ``digits`` compares floats to so many significant digits only, for averages
+    that are summed as doubles.
+    """
+    if digits is not None:
+        short = lambda rows: [tuple(float(f"{v:.{digits}g}") if isinstance(v, float) else v for v in r) for r in rows]
+        actual, expected = short(actual), short(expected)
     a, e = normalised(actual), normalised(expected)
     out = []
     if len(a) != len(e):

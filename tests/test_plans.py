@@ -23,7 +23,7 @@ def test_parse_runs_once_per_line(spark):
     physical = plan(jobs.avg_price_by_product_country(spark, data_dir("sf0.01")))
     # The parse sits behind a one-row generator; filters above it read parsed values.
     assert "Generate inline" in physical
-    assert physical.count("regexp_replace") == 1
+    assert physical.count("rtrim(") == 1
 
 
 def test_arg_max_is_an_aggregate_not_a_window(spark):

@@ -87,6 +87,9 @@ CASES = {
 }
 
 
+AVERAGED_AS_DOUBLES = {"mean_row_price_by_country", "mean_row_price_by_product_country", "temperature_anomalies"}
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, name, tables):
@@ -94,4 +97,5 @@ def test_matches_reference_sql(spark, name, tables):
     folder = data_dir(tables)
     actual = job(spark, folder).collect()
     expected = duckdb_rows(folder, sql)
-    assert mismatches(actual, expected) == []
+    digits = 13 if name in AVERAGED_AS_DOUBLES else None
+    assert mismatches(actual, expected, digits=digits) == []

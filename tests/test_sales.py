@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from millrace.plans import quality, sales
 from millrace.sources.sales import parse_sales_lines, read_sales_lines
 from tests.conftest import feed_of
@@ -158,3 +160,11 @@ def test_repeated_lines(spark):
     copy = feed.where("line_no = 5")
     got = sorted(r.line_no for r in quality.repeated_line_report(feed.unionByName(copy)).collect())
     assert got == [2, 5, 5, 6]
+
+
+def test_very_small_and_very_large_numbers_keep_their_totals(spark):
+    line = "C,m,r,l,t,P,2014,Q1 2014,{},{},0.1"
+    small = sales.avg_price_by_country(feed_of(spark, [line.format("4e-11", "2e-11")])).first()
+    assert small.avg_price == pytest.approx(2.0)
+    large = feed_of(spark, [line.format("9e14", "1")] * 300)
+    assert sales.mean_row_price_by_country(large).first()[1] == pytest.approx(9e14)

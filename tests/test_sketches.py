@@ -71,9 +71,8 @@ def test_sample_estimates_large_countries(spark):
         assert abs(est[r.country] - exact[r.country]) <= 0.1 * abs(exact[r.country])
 
 
-def test_frequent_words_tiny_share_counts_exactly(spark):
+def test_frequent_words_refuse_shares_below_the_sketch(spark):
     from tests.conftest import feed_of
 
-    feed = feed_of(spark, ["a a b", "c a"])
-    got = {r.word: r["count"] for r in text.approx_frequent_words(feed, 0.00001).collect()}
-    assert got == {"a": 3, "b": 1, "c": 1}
+    with pytest.raises(ValueError, match="word_count"):
+        text.approx_frequent_words(feed_of(spark, ["a a b", "c a"]), 0.00001)
