@@ -106,7 +106,7 @@ def _tokens(words: Words) -> np.ndarray:
     return (hash_spans(words.data, words.start, np.minimum(words.end, words.start + STEM_BYTES)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 4000, chars: int = 16384) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 3000, chars: int = 16384) -> ToxicityModel:
     """Fits on at most `per_class` labelled texts of each class and `chars` characters of each.
 
     Without texts of both classes no token scores, and every text is harmless.
@@ -115,8 +115,13 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     if len(set(classes.tolist())) < 2:
         return ToxicityModel(np.full(1 << TABLE_BITS, -DRIFT), offset=-40.0)
     array = pa.array(texts, pa.large_string())
-    words = _words(array)
-    tokens, toxic = _tokens(words), classes[words.text] == 1
+    found, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for begin, end in slices(array):
+        words = _words(array[begin:end])
+        found.append(_tokens(words))
+        sizes.append(np.diff(words.first))
+    tokens, size = np.concatenate(found), np.concatenate(sizes)
+    first, toxic = np.concatenate([[0], np.cumsum(size)]), np.repeat(classes == 1, size)
     counts = [np.bincount(tokens[toxic == side], minlength=1 << TABLE_BITS) for side in (True, False)]
     posterior = [n + PRIOR_COUNT * n.sum() / len(tokens) for n in counts]
     odds = [np.log(n / (n.sum() - n)) for n in posterior]
@@ -129,11 +134,10 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic",
         low, high = (decay, high) if np.sum(share * np.exp(np.minimum(decay * scores, 700))) < 1 else (low, decay)
     sums = np.concatenate([[0.0], np.cumsum(scores[tokens])])
     rises = np.flatnonzero(scores[tokens] > 0)
-    bounds = np.searchsorted(rises, words.first)
+    bounds = np.searchsorted(rises, first)
     best = np.array([max((sums[e] - sums[b] for b, e in maximal_segments(rises[bounds[i]:bounds[i + 1]], sums)), default=0.0) for i in range(len(texts))])
-    sizes = np.maximum(1, np.diff(words.first))
     harmless = classes == 0
-    density = harmless.sum() / np.sum(sizes[harmless] * np.exp(-decay * best[harmless]))
+    density = harmless.sum() / np.sum(np.maximum(1, size[harmless]) * np.exp(-decay * best[harmless]))
     model = ToxicityModel(scores, decay, float(density))
     return ToxicityModel(scores, decay, float(density), *fit_probability(model.evidence(array), classes, weights))
 
