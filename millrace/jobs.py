@@ -2,7 +2,7 @@
 
 Each function takes a Spark session and the folder holding the landed Parquet
 tables (``retail_feed``, ``weather_feed``, ``story_lines``, ``price_lines``,
-``report_requests``) and returns the report as a DataFrame, without collecting
+``report_requests``, ``sales_deliveries``) and returns the report as a DataFrame, without collecting
 it. Parameters take their documented defaults; call the functions in
 ``millrace.plans`` directly to pass others.
 """
@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import exports, incremental, ingest, prices, quality, requests, sales, temperatures, text
+from millrace.operators.incremental import new_attempt
+from millrace.plans import deliveries, demand, exports, incremental, ingest, prices, quality, requests, sales, temperatures, text
+from millrace.session import state_path
+from millrace.sinks.text import write_lines
 from millrace.sources.feeds import read_table
 from millrace.sources.prices import read_price_lines as _read_price_lines
 from millrace.sources.sales import read_sales_lines as _read_sales_lines
@@ -43,6 +46,18 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "report_requests")
 
 
+def _fresh_state(spark: SparkSession, name: str) -> str:
+    return state_path(spark, name, new_attempt())
+
+
+def _exported(spark: SparkSession, lines: DataFrame, name: str, order: list[str]) -> DataFrame:
+    """The report, after its lines were written in order to a new folder below the checkpoint folder."""
+    path = _fresh_state(spark, name)
+    lines = lines.checkpoint()
+    write_lines(lines, path, order)
+    return lines
+
+
 # Readers and quality -------------------------------------------------------
 
 def read_sales_lines(spark, tables_dir):
@@ -89,12 +104,27 @@ def country_spelling_variants(spark, tables_dir):
     return quality.country_spelling_variants(_retail(spark, tables_dir), _weather(spark, tables_dir))
 
 
+def revenue_reconciliation_by_country(spark, tables_dir):
+    return quality.revenue_reconciliation_by_country(_retail(spark, tables_dir))
+
+
+def out_of_order_deliveries(spark, tables_dir):
+    return deliveries.out_of_order_deliveries(read_table(spark, tables_dir, "sales_deliveries"))
+
+
 def ingest_sales_table(spark, tables_dir):
-    return ingest.ingest_sales_table(_retail(spark, tables_dir))
+    """Write the sales table and its quarantine to new folders; return the table as stored."""
+    feed, root = _retail(spark, tables_dir), _fresh_state(spark, "sales_table")
+    ingest.ingest_sales(feed, f"{root}/table", f"{root}/quarantine")
+    table = ingest.ingest_sales_table(feed)
+    return spark.read.schema(table.schema).parquet(f"{root}/table").select(*table.columns)
 
 
 def ingest_weather_table(spark, tables_dir):
-    return ingest.ingest_weather_table(_weather(spark, tables_dir))
+    """Write the readings and their quarantine to new folders; return the readings as stored."""
+    feed, root = _weather(spark, tables_dir), _fresh_state(spark, "weather_table")
+    ingest.ingest_weather(feed, f"{root}/table", f"{root}/quarantine")
+    return spark.read.schema(ingest.ingest_weather_table(feed).schema).parquet(f"{root}/table")
 
 
 # Sales -----------------------------------------------------------------------
@@ -124,11 +154,11 @@ def priciest_country_by_product_from_sales(spark, tables_dir):
 
 
 def export_avg_price_file(spark, tables_dir):
-    return exports.avg_price_lines(_retail(spark, tables_dir))
+    return _exported(spark, exports.avg_price_lines(_retail(spark, tables_dir)), "avg_price_file", ["product", "country"])
 
 
 def export_revenue_by_country_year(spark, tables_dir):
-    return exports.revenue_by_country_year_lines(_retail(spark, tables_dir))
+    return _exported(spark, exports.revenue_by_country_year_lines(_retail(spark, tables_dir)), "revenue_by_country_year", ["country", "year"])
 
 
 def revenue_by_order_method_year(spark, tables_dir):
@@ -199,6 +229,18 @@ def revenue_forecast_by_country(spark, tables_dir):
     return sales.revenue_forecast_by_country(_retail(spark, tables_dir))
 
 
+def gross_margin_by_product_line(spark, tables_dir):
+    return sales.gross_margin_by_product_line(_retail(spark, tables_dir))
+
+
+def revenue_change_drivers(spark, tables_dir):
+    return sales.revenue_change_drivers(_retail(spark, tables_dir))
+
+
+def demand_by_temperature(spark, tables_dir):
+    return demand.demand_by_temperature(_retail(spark, tables_dir), _weather(spark, tables_dir))
+
+
 def hourly_sales_arrivals(spark, tables_dir):
     return sales.hourly_sales_arrivals(_retail(spark, tables_dir))
 
@@ -240,7 +282,7 @@ def hottest_readings_in_country(spark, tables_dir):
 
 
 def export_hottest_readings(spark, tables_dir):
-    return exports.hottest_lines(_weather(spark, tables_dir), DEFAULT_N)
+    return _exported(spark, exports.hottest_lines(_weather(spark, tables_dir), DEFAULT_N), "hottest_readings", ["rank"])
 
 
 def yearly_mean_temperature_by_country(spark, tables_dir):
@@ -303,12 +345,27 @@ def temperature_gap_fill(spark, tables_dir):
     return temperatures.temperature_gap_fill(_weather(spark, tables_dir))
 
 
+def temperature_uncertainty_by_country(spark, tables_dir):
+    return temperatures.temperature_uncertainty_by_country(_weather(spark, tables_dir))
+
+
+def temperature_records_by_year(spark, tables_dir):
+    return temperatures.temperature_records_by_year(_weather(spark, tables_dir))
+
+
+def warming_since_baseline(spark, tables_dir):
+    return temperatures.warming_since_baseline(_weather(spark, tables_dir))
+
+
 def validate_report_requests(spark, tables_dir):
     return requests.validate_report_requests(_requests(spark, tables_dir))
 
 
 def run_report_requests(spark, tables_dir):
-    return requests.run_report_requests(_requests(spark, tables_dir), _weather(spark, tables_dir))
+    """Write each request's result to a folder of its own; return all results as stored."""
+    results, path = requests.run_report_requests(_requests(spark, tables_dir), _weather(spark, tables_dir)), _fresh_state(spark, "request_results")
+    requests.write_request_results(results, path)
+    return spark.read.schema(results.schema).parquet(path).select(*results.columns)
 
 
 # Text --------------------------------------------------------------------------
@@ -341,8 +398,12 @@ def word_count_folded(spark, tables_dir):
     return text.word_count_folded(_story(spark, tables_dir))
 
 
+def keywords_by_file(spark, tables_dir):
+    return text.keywords_by_file(_story(spark, tables_dir))
+
+
 def export_word_count(spark, tables_dir):
-    return text.word_count_lines(_story(spark, tables_dir))
+    return _exported(spark, text.word_count_lines(_story(spark, tables_dir)), "word_count", ["word"])
 
 
 def approx_distinct_words(spark, tables_dir):
@@ -359,13 +420,6 @@ def approx_frequent_words(spark, tables_dir):
 INCREMENTAL_BATCHES = 3
 
 
-def _fresh_state(spark, name):
-    from millrace.operators.incremental import new_attempt
-    from millrace.session import state_path
-
-    return state_path(spark, name, new_attempt())
-
-
 def incremental_sales_ingest(spark, tables_dir):
     """Ingest every delivery in arrival-ordered batches; return the committed table."""
     feed = read_table(spark, tables_dir, "retail_feed")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import parse_double
 from millrace.sources.prices import parse_price_lines
-from millrace.sources.sales import BAD_NUMBER, EMPTY_VALUE, FIELD_COUNT, parse_sales_lines, sales_rows
+from millrace.sources.sales import BAD_NUMBER, EMPTY_VALUE, FIELD_COUNT, SALES_FIELD_COUNT, parse_sales_lines, sales_rows
 from millrace.sources.weather import parse_temperature_lines, temperature_rows
 
 REJECT_COLUMNS = ("file_name", "received_at", "line_no", "line", "reason")
@@ -104,3 +105,39 @@ def country_spelling_variants(sales_feed: DataFrame, weather_feed: DataFrame) ->
     w = Window.partitionBy("source", "folded")
     variants = folded.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") >= 2)
     return variants.select("source", "spelling", "folded", "occurrences")
+
+
+# A field of a line in which commas after an odd number of double quotes don't separate; the line starts with an extra comma.
+_QUOTED_FIELD = r',([^",]*+(?:"[^"]*+(?:"|\z)[^",]*+)*+)'
+
+
+def revenue_reconciliation_by_country(feed: DataFrame) -> DataFrame:
+    """From each country's reported revenue to its clean revenue.
+
+    Reported lines are those the revenue reports use. Files delivered again are taken
+    off; lines the reports lose to commas in quotes or to an empty last field are
+    added, from first deliveries only.
+    Countries are trimmed and lower-cased. Lines are summed up per delivery before
+    they meet the first delivery of their file.
+    """
+    lines = parse_sales_lines(feed).select("file_name", "received_at", "line", "country", "revenue")
+    parts = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(_QUOTED_FIELD), 1)
+    quoted = F.when(F.col("revenue").isNull(), parts)
+    quoted = F.when(F.size(quoted) == SALES_FIELD_COUNT, quoted)
+    read = lines.withColumn("quoted", quoted).withColumn("recovered", parse_double(F.get("quoted", F.lit(8))))
+    usable = read.where(F.col("revenue").isNotNull() | F.col("recovered").isNotNull())
+    country = F.lower(F.regexp_replace(F.when(F.col("revenue").isNotNull(), F.col("country")).otherwise(F.get("quoted", F.lit(0))), _TRIM, ""))
+    sums = usable.groupBy("file_name", "received_at", country.alias("country")).agg(F.sum("revenue").alias("reported"), F.sum("recovered").alias("recovered"))
+    first = feed.groupBy("file_name").agg(F.min("received_at").alias("first_at"))
+    again = F.col("received_at") > F.col("first_at")
+    amount = lambda value: F.coalesce(F.sum(value), F.lit(0.0))
+    totals = sums.join(first, "file_name").where(F.col("reported").isNotNull() | ~again).groupBy("country").agg(
+        amount(F.col("reported")).alias("reported"), amount(F.when(again, F.col("reported"))).alias("redelivered"),
+        amount(F.when(~again, F.col("recovered"))).alias("recovered"),
+    )
+    rounded = lambda value: F.round(value, 6) + F.lit(0.0)
+    return totals.select(
+        "country", rounded(F.col("reported")).alias("reported_revenue"), rounded(F.col("redelivered")).alias("redelivered_revenue"),
+        rounded(F.col("recovered")).alias("recovered_revenue"),
+        rounded(F.col("reported") - F.col("redelivered") + F.col("recovered")).alias("clean_revenue"),
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from millrace.operators.aggregates import mean_by
 from millrace.operators.ranking import distinct_survivors, rank_within
 from millrace.plans.temperatures import SURVIVOR_ORDER
+from millrace.sinks.tables import write_table
 from millrace.sources.requests import HOTTEST_JOB, OK, YEARLY_JOB, validate_requests
 from millrace.sources.weather import valid_readings
 
@@ -56,3 +57,8 @@ def run_report_requests(requests: DataFrame, weather_feed: DataFrame) -> DataFra
         "rank", "temperature", "line",
     )
     return yearly_rows.unionByName(top_rows)
+
+
+def write_request_results(results: DataFrame, path: str) -> None:
+    """Write each request's rows to a folder of its own, `request=<id>`, below a new folder."""
+    write_table(results.withColumn("request", F.col("request_id")).hint("rebalance", "request"), path, partition_by=["request"])

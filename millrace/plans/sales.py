@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import parse_double
 from millrace.operators.aggregates import (
     count_by,
     exact_sum,
@@ -265,3 +266,51 @@ def hourly_sales_arrivals(feed: DataFrame) -> DataFrame:
     return hourly.select(F.col("w.start").alias("window_start"), "country", "lines", "revenue")
 
 
+def gross_margin_by_product_line(feed: DataFrame) -> DataFrame:
+    """Quantity-weighted gross margin per (product line, year), both verbatim text.
+
+    A margin is a fraction of revenue, so one above 1 comes from a line whose fields
+    have shifted and is left out. Null where the quantities add up to zero.
+    """
+    rows = priced_rows(feed).withColumn("margin", parse_double("gross_margin")).where(F.col("margin") <= 1)
+    quantity = exact_sum("quantity", "quantity_exact")
+    weighted = F.sum(F.col("margin") * F.col("quantity"))
+    return rows.groupBy("product_line", "year").agg(F.when(quantity != 0, F.try_divide(weighted, quantity)).alias("gross_margin"))
+
+
+def revenue_change_drivers(feed: DataFrame) -> DataFrame:
+    """Each country's revenue change on the year before, split into four effects that add up to it.
+
+    Products sold in both years with non-zero quantities give the price effect (new
+    quantity at the change of unit price) and the volume effect (change of quantity
+    at the old price); all others count as new or dropped products. Only four-digit
+    years count. Each yearly total of a product is dealt to its own year and, as the
+    former total, to the next, so the years meet in an aggregate and not in a join.
+    """
+    totals = priced_rows(feed).where(F.col("year").rlike(r"^[0-9]{4}\z")).groupBy("country", "product", "year").agg(
+        exact_sum("revenue", "revenue_exact").alias("r"), exact_sum("quantity", "quantity_exact").alias("q")
+    )
+    year, nothing = F.col("year").cast("int"), F.lit(None).cast("double")
+    now = F.struct(year.alias("y"), F.col("r").alias("r1"), F.col("q").alias("q1"), nothing.alias("r0"), nothing.alias("q0"))
+    later = F.struct((year + 1).alias("y"), nothing.alias("r1"), nothing.alias("q1"), F.col("r").alias("r0"), F.col("q").alias("q0"))
+    both = totals.select("country", "product", F.inline(F.array(now, later)))
+    products = both.groupBy("country", "product", "y").agg(*[F.max(c).alias(c) for c in ("r1", "q1", "r0", "q0")])
+    r1, q1, r0, q0 = (F.col(c) for c in ("r1", "q1", "r0", "q0"))
+    kept = F.coalesce((q0 != 0) & (q1 != 0), F.lit(False))
+
+    def total(amount, condition=None):
+        amount = amount if condition is None else F.when(condition, amount)
+        return F.round(F.coalesce(F.sum(amount), F.lit(0.0)), 6) + F.lit(0.0)
+
+    changes = products.groupBy("country", "y").agg(
+        total(F.coalesce(r1, F.lit(0.0)) - F.coalesce(r0, F.lit(0.0))).alias("revenue_change"),
+        total((F.try_divide(r1, q1) - F.try_divide(r0, q0)) * q1, kept).alias("price_effect"),
+        total((q1 - q0) * F.try_divide(r0, q0), kept).alias("volume_effect"),
+        total(r1, ~kept).alias("new_products"),
+        total(-r0, ~kept).alias("dropped_products"),
+        F.count(r1).alias("_now"), F.count(r0).alias("_before"),
+    )
+    return changes.where("_now > 0 AND _before > 0").select(
+        "country", F.lpad(F.col("y").cast("string"), 4, "0").alias("year"),
+        "revenue_change", "price_effect", "volume_effect", "new_products", "dropped_products",
+    )

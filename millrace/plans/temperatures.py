@@ -16,12 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import decade, iso_month, year_int
+from millrace.functions.dates import ISO_DATE, decade, iso_month, year_int
 from millrace.functions.geo import signed_degrees
-from millrace.functions.numbers import EXACT_TYPE, exact_ratio
+from millrace.functions.numbers import EXACT_TYPE, exact_of, exact_ratio, number_text, parse_double
 from millrace.operators.aggregates import count_by, exact_mean, exact_sum, mean_by
 from millrace.operators.ranking import argmax_by, clamp_n, top_n_distinct, top_n_distinct_by
-from millrace.sources.weather import valid_readings
+from millrace.sources.weather import temperature_rows, valid_readings
 
 # Survivor order among readings with an equal temperature.
 SURVIVOR_ORDER = ("line", "file_name", "line_no", "received_at")
@@ -286,3 +286,54 @@ def temperature_gap_fill(feed: DataFrame) -> DataFrame:
         "estimated_temperature",
         F.col("neighbours").cast("int"),
     )
+
+
+def temperature_uncertainty_by_country(feed: DataFrame) -> DataFrame:
+    """Mean reported measurement uncertainty per (country, decade), whether or not the temperature is valid."""
+    uncertainty = parse_double("uncertainty")
+    rows = _with_int_year(temperature_rows(feed)).select(
+        "country", decade("year").alias("decade"), uncertainty.alias("value"),
+        exact_of(number_text("uncertainty"), uncertainty).alias("value_exact"),
+    )
+    return mean_by(rows.where(F.col("value").isNotNull()), ["country", "decade"], "value", "avg_uncertainty")
+
+
+def _dated(feed: DataFrame) -> DataFrame:
+    """Valid readings dated YYYY-MM-DD, with their `year` and their `month` as text."""
+    readings = valid_readings(feed).where(F.col("date").rlike(ISO_DATE))
+    return readings.withColumns({"year": F.left("date", F.lit(4)).cast("int"), "month": F.substring("date", 6, 2)})
+
+
+def temperature_records_by_year(feed: DataFrame) -> DataFrame:
+    """Heat and cold records per year over all series of one city and calendar month.
+
+    A record is above, or below, everything the series reported in earlier years. The
+    window runs over yearly extremes, so it holds one row per year of a series.
+    """
+    series = ["country", "city", "month"]
+    yearly = _dated(feed).groupBy(*series, "year").agg(F.max("temperature").alias("high"), F.min("temperature").alias("low"))
+    earlier = Window.partitionBy(*series).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    compared = yearly.select("year", "high", "low", F.max("high").over(earlier).alias("highest"), F.min("low").over(earlier).alias("lowest"))
+    return compared.where(F.col("highest").isNotNull()).groupBy("year").agg(
+        F.count(F.lit(1)).alias("series"),
+        F.count_if(F.col("high") > F.col("highest")).alias("heat_records"),
+        F.count_if(F.col("low") < F.col("lowest")).alias("cold_records"),
+    )
+
+
+def warming_since_baseline(feed: DataFrame, first_year: int = 1951, last_year: int = 1980) -> DataFrame:
+    """Mean difference of each year's readings from their city's normal for the month.
+
+    A normal is the mean of the readings of a city and calendar month in the baseline
+    years, both included; readings without one don't count. Readings are summed up
+    per series and year first, so the feed is read once and nothing is joined.
+    """
+    series = ["country", "city", "month"]
+    yearly = _dated(feed).groupBy(*series, "year").agg(exact_sum("temperature", "temperature_exact").alias("total"), F.count(F.lit(1)).alias("n"))
+    inside = F.col("year").between(first_year, last_year)
+    whole = Window.partitionBy(*series)
+    normal = F.try_divide(F.sum(F.when(inside, F.col("total"))).over(whole), F.sum(F.when(inside, F.col("n"))).over(whole))
+    compared = yearly.select("year", "n", (F.col("total") - F.col("n") * normal).alias("above")).where(F.col("above").isNotNull())
+    return compared.groupBy("year").agg(
+        (F.round(F.sum("above") / F.sum("n"), 9) + F.lit(0.0)).alias("avg_anomaly"), F.sum("n").alias("readings")
+    )

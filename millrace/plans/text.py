@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.text import fold_word, words
@@ -130,3 +130,19 @@ def approx_frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
 def word_count_lines(lines: DataFrame) -> DataFrame:
     """Word counts rendered as 'word<TAB>count' lines (plain decimal digits)."""
     return word_count(lines).select("word", F.concat(F.col("word"), F.lit("\t"), F.col("count").cast("string")).alias("line"))
+
+
+def keywords_by_file(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The k words that mark each file most: frequent in it and found in few others.
+
+    The score is the count in the file times ln(files / files with the word); ties go
+    to the smallest word in byte order.
+    """
+    k = clamp_n(k)
+    counts = word_count_by_file(lines)
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("found_in"))
+    files = lines.agg(F.count_distinct("file_name")).scalar()
+    score = F.round(F.col("count") * F.log(files / F.col("found_in")), 6)
+    best = Window.partitionBy("file_name").orderBy(F.desc("score"), F.asc("word"))
+    ranked = counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("file_name", "rank", "word", "count", "score")

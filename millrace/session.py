@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -37,17 +39,20 @@ def local_session(cores: int = 8, app_name: str = "millrace", checkpoint_dir: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job state.
+    """The shared folder the cluster names for checkpoints and job state (``spark.checkpoint.dir``).
 
-    Streaming checkpoints, commit logs and lineage cuts all live below it, so they
-    survive the loss of any executor. It must be set on the session
-    (``spark.checkpoint.dir``); there is no machine-local fallback.
+    Streaming checkpoints, commit logs, written reports and lineage cuts all live
+    below it, so they survive the loss of any executor. Only a session that runs on
+    one machine may leave the setting out; it gets a temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that the whole cluster shares")
+        root = tempfile.mkdtemp(prefix="millrace-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root
 
 

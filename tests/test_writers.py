@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
-from millrace.plans import exports, ingest, temperatures
+from millrace.plans import exports, ingest, requests, temperatures
 from millrace.sources.feeds import read_table
 from tests.conftest import data_dir, feed_of
 from tests.test_sales import EDGE
@@ -61,3 +61,14 @@ def test_ingest_writes_partitioned_table_and_quarantine(spark, scratch):
     weather = read_table(spark, data_dir("odd"), "weather_feed")
     wc = ingest.ingest_weather(weather, os.path.join(scratch, "readings"), os.path.join(scratch, "wq"))
     assert wc["accepted"] + wc["quarantined"] == weather.count()
+
+
+def test_each_request_has_a_result_folder(spark, scratch):
+    rows = [(1, "2000", 5.0), (1, "2001", 6.0), (2, "2000", 7.0)]
+    results = spark.createDataFrame(rows, "request_id long, year string, avg_temperature double")
+    path = os.path.join(scratch, "results")
+    requests.write_request_results(results, path)
+    assert sorted(map(tuple, spark.read.parquet(f"{path}/request=1").collect())) == rows[:2]
+    assert sorted(map(tuple, spark.read.parquet(path).select(*results.columns).collect())) == rows
+    with pytest.raises(AnalysisException):
+        requests.write_request_results(results, path)
