@@ -5,6 +5,10 @@ parent with the same markings form a node. A node's score is its capacity to the
 content or the boilerplate terminal; nodes that follow each other, and nodes of
 the same parent, are tied by edges that weaken with their distance in the DOM.
 The minimum cut gives the labelling that disagrees least with both.
+
+Elements that look like boilerplate mark all they hold, but for those around the
+page's main text, such as a wrapper named after its sidebar or a form around the
+whole page.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ import html
 import re
 from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -35,6 +39,8 @@ _NAMES = re.compile(
     r"|notice|alert|popup|modal|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|widget|pagination|pager|copyright|legal|toolbar|skip)(?![a-z])",
     re.I,
 )
+#: Sections of readers' comments, which can hold more text than the article.
+_COMMENTS = re.compile(r"(?<![\w-])(comments?|replies|disqus)(?![a-z])", re.I)
 _ATTRIBUTE = re.compile(r"(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
@@ -42,27 +48,51 @@ _HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])|display\s*:\s*none|aria-hidden\
 IN_ARTICLE, IN_BOILERPLATE, LINKED_SHARE, PER_WORD, MOST_FOR_WORDS, SENTENCE, BIAS = 6.0, -12.0, -5.0, 0.12, 4.0, 1.0, -1.5
 #: Strength of the ties between neighbours at DOM distance 0.
 TIE = 1.5
+#: A wrapper without an article holds the main text if it has this many times the text outside marked elements.
+MOST_OF_PAGE = 3
+
+
+@dataclass(frozen=True)
+class _Mark:
+    """An element that looks like boilerplate; `wrapper` if it could as well be around the main text, by its tag."""
+
+    number: int
+    wrapper: bool
+    comments: bool
 
 
 @dataclass
 class _Element:
     tag: str
     number: int
-    article: bool
-    boilerplate: bool
+    articles: tuple[int, ...]
+    marks: tuple[_Mark, ...]
     hidden: bool
 
 
 @dataclass
 class Block:
-    """A block's text, the elements around it, and the share of its characters in links."""
+    """A block's text, the elements around it, those that are articles or look like boilerplate, and the share of its characters in links."""
 
     text: str
     path: tuple[int, ...]
-    article: bool
-    boilerplate: bool
+    articles: tuple[int, ...]
+    marks: tuple[_Mark, ...] = field(repr=False)
     linked: float
 
+    @property
+    def article(self) -> bool:
+        return bool(self.articles)
+
+    @property
+    def boilerplate(self) -> bool:
+        return bool(self.marks)
+
+    @property
+    def plain(self) -> float:
+        """Its characters outside links."""
+        return len(self.text) * (1 - self.linked)
+
     @property
     def score(self) -> float:
         words = self.text.count(" ") + 1
@@ -74,14 +104,14 @@ class Block:
 
 def text_blocks(page: str) -> Iterator[Block]:
     """The visible text blocks of a page in order, character references decoded and white space joined."""
-    root = _Element("", 0, False, False, False)
+    root = _Element("", 0, (), (), False)
     stack, number, parts, linked, link = [root], 0, [], 0, False
 
     def finish() -> Iterator[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text and not stack[-1].hidden:
-            yield Block(text, tuple(e.number for e in stack), stack[-1].article, stack[-1].boilerplate, min(1.0, linked / len(text)))
+            yield Block(text, tuple(e.number for e in stack), stack[-1].articles, stack[-1].marks, min(1.0, linked / len(text)))
         parts.clear()
         linked = 0
 
@@ -111,18 +141,56 @@ def text_blocks(page: str) -> Iterator[Block]:
             number += 1
             above = stack[-1]
             names = " ".join(_ATTRIBUTE.findall(attributes))
-            article = above.article or tag in ("article", "main") or "articleBody" in attributes
+            articles = (*above.articles, number) if tag in ("article", "main") or "articleBody" in attributes else above.articles
             # An article's own header holds its title.
-            outside = tag in _BOILERPLATE_TAGS and not (tag == "header" and above.article)
+            outside = tag in _BOILERPLATE_TAGS and not (tag == "header" and above.articles)
             marked = tag not in ("html", "body", "article", "main") and bool(_NAMES.search(names))
-            stack.append(_Element(tag, number, article, above.boilerplate or outside or marked, above.hidden or bool(_HIDDEN.search(attributes))))
+            mark = (_Mark(number, not outside or tag == "form", marked and bool(_COMMENTS.search(names.replace('"', " ").replace("'", " ")))),) if outside or marked else ()
+            stack.append(_Element(tag, number, articles, above.marks + mark, above.hidden or bool(_HIDDEN.search(attributes))))
     yield from finish()
 
 
+def lift_marks_around_main_text(blocks: list[Block]) -> None:
+    """Takes the marks of elements around the page's main text off its blocks; those set inside it and on comments stay.
+
+    The main text is the article with the most text, if that is more than all
+    unmarked text outside it. Without one, it is in the wrappers that hold most
+    of the page.
+    """
+    if not any(b.marks for b in blocks):
+        return
+    held: dict[int, float] = {}
+    around: dict[int, tuple[_Mark, ...]] = {}
+    for b in blocks:
+        for number in b.articles:
+            outer = around.setdefault(number, tuple(m for m in b.marks if m.number <= number))
+            if len(outer) == len(b.marks) and not any(m.comments for m in outer):
+                held[number] = held.get(number, 0.0) + b.plain
+    lifted: set[_Mark] = set()
+    if held:
+        main = max(held, key=lambda number: held[number])
+        if held[main] > sum(b.plain for b in blocks if not b.marks and main not in b.articles):
+            lifted.update(around[main])
+    for mark in sorted({m for b in blocks for m in b.marks if m.wrapper and not m.comments} - lifted, key=lambda m: m.number):
+        inside = outside = 0.0
+        for b in blocks:
+            left = [m for m in b.marks if m not in lifted]
+            if not left:
+                outside += b.plain
+            elif left[0] == mark and all(m.wrapper and not m.comments for m in left):
+                inside += b.plain
+        if inside > MOST_OF_PAGE * outside:
+            lifted.add(mark)
+    for b in blocks if lifted else ():
+        b.marks = tuple(m for m in b.marks if m not in lifted)
+
+
 def main_text(page: str | None) -> str:
     """The content blocks of a page, by one line feed each; empty for a page without any."""
+    blocks = list(text_blocks(page or ""))
+    lift_marks_around_main_text(blocks)
     nodes: list[list[Block]] = []
-    for block in text_blocks(page or ""):
+    for block in blocks:
         last = nodes[-1][-1] if nodes else None
         if last and last.path[:-1] == block.path[:-1] and (last.article, last.boilerplate) == (block.article, block.boilerplate):
             nodes[-1].append(block)

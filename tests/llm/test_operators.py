@@ -172,6 +172,22 @@ def test_main_text_of_a_page():
     assert [html_text.main_text(x) for x in (None, "", "<p", "<!-- x")] == [""] * 4
 
 
+def test_main_text_inside_elements_that_look_like_boilerplate():
+    story = "<h1>Title</h1><p>The first part of the story, long enough to count for something.</p><p>The second part of it, which is about as long as the first.</p>"
+    text = re.sub("<[^>]*>", "\n", story).replace("\n\n", "\n").strip()
+    side = "<div class='sidebar'><p>Other stories, and a long sentence to tempt the reader.</p></div>"
+    comments = "<div id='comments'><article><p>" + "I liked this story a lot, and I will tell all my friends. " * 9 + "</p></article></div>"
+    nav = "<nav><a href=/>Home</a></nav>"
+    for body in (
+        f"<div class='content-sidebar-wrap'><main>{story}</main>{side}</div>",
+        f"<div class='page with-sidebar with-comments'><article>{story}<div class='ad'>Buy this very good thing today.</div></article>{side}{comments}</div>",
+        f"<form id='aspnetForm'>{nav}<article>{story}</article>{side}{comments}</form>",
+        f"<form>{nav}<div class='content-sidebar-wrap'><div>{story}</div>{side}</div></form>",
+        f"<article>{story}</article><aside><article><p>Another story, of which this is the start.</p></article></aside>{comments}",
+    ):
+        assert html_text.main_text(f"<body>{nav}{body}<footer>&copy; us</footer>") == text
+
+
 def test_minimum_cut_equals_trying_all_labellings():
     draw = random.Random(4)
     for _ in range(60):
