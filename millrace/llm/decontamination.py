@@ -1,11 +1,11 @@
 """Benchmark passages inside texts, edited ones included.
 
-The CGK embedding walks over a word sequence: at each step it writes the current
-word and a random function of step and word says whether to move on. Sequences
-at a small edit distance soon walk in step again, so their outputs agree at most
-steps. Samples of a few steps each are the keys of a locality-sensitive hash. The
-windows of every text, from every fourth word, look up those of every word of
-the items. What is found is compared character by character.
+An edited passage still has short runs of characters as they were, and these lie
+on nearby diagonals: the place in the text less the place in the item changes by
+one at most with each edit. How many runs of an item survive as many edits as
+are allowed is tried out beforehand, item by item; the length of its runs and the
+number that a text must share follow from that, so that short items get short
+runs. What is found is compared character by character.
 """
 
 from __future__ import annotations
@@ -22,92 +22,173 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from millrace.llm.columns import unused_name
-from millrace.llm.words import ALPHANUMERIC, Words, find_words, hash_spans, mix, slices
-
-#: Steps of a walk, words in a sample, samples of a walk, and walks.
-STEPS, SAMPLED, SAMPLES, WALKS = 20, 6, 7, 2
-#: Windows of texts start at every word of this number.
-STRIDE = 4
-#: Items searched in one pass over the texts; their index is a few megabytes.
+from millrace.llm.words import ALPHANUMERIC, slices, text_bytes
+
+#: The share of passages to be found among those with all the edits allowed, at random places, evenly spread, or one in each word.
+RECALL = 0.99
+#: Trials of edits for each item.
+TRIALS = 300
+#: Characters in a run, the share of an item's runs that is indexed, rarest first, and how many of these must survive; an item takes the first that fits.
+RUNS = ((5, 0.5, 7), (4, 0.5, 4), (4, 1.0, 3), (3, 1.0, 2), (2, 1.0, 1), (1, 1.0, 0))
+#: Items searched in one pass over the texts; their index takes some tens of megabytes.
 BLOCK_ITEMS = 5_000
+#: Bytes of text searched at once.
+SEARCHED_BYTES = 256 << 10
+
 
-_draw = np.random.RandomState(3)
-_MOVES = _draw.randint(1, 1 << 62, (WALKS, STEPS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_CHOSEN = np.array([[np.sort(_draw.choice(STEPS, SAMPLED, replace=False)) for _ in range(SAMPLES)] for _ in range(WALKS)])
-_FILTER_BITS = 22
+@dataclass
+class PlainTexts:
+    """Lower-cased words of consecutive texts, each followed by one space or the next text; text i is at `first[i]` to `first[i + 1]`."""
+
+    text: str = field(repr=False)
+    first: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> PlainTexts:
+        data, offsets = text_bytes(pc.utf8_lower(texts.cast(pa.large_string())))
+        inside = ALPHANUMERIC[data]
+        kept = inside.copy()
+        kept[1:] |= inside[:-1]
+        # Continuation bytes belong to the character before them.
+        begins = np.concatenate([[0], np.cumsum(kept & ((data & 0xC0) != 0x80))])
+        return cls(np.where(inside, data, np.uint8(0x20))[kept].tobytes().decode(), begins[offsets])
+
+    def runs(self, size: int) -> np.ndarray:
+        """A 32-bit hash of the `size` characters from each place on, across texts as well."""
+        letters = np.frombuffer(self.text.encode("utf-32-le"), np.uint32)
+        count = max(0, len(letters) - size + 1)
+        hashes = np.zeros(count, np.uint32)
+        for i in range(size if count else 0):
+            hashes *= np.uint32(0x9E3779B1)
+            hashes += letters[i:i + count]
+        hashes ^= hashes >> np.uint32(15)
+        return hashes * np.uint32(0x85EBCA77)
 
 
 @dataclass
-class ItemIndex:
-    """Keys of all items' windows, sorted, with the item and word of each; and the items' characters."""
+class RunIndex:
+    """Runs of one length: where the entries of each slot begin, slots being the first bits of hashes; and each entry's item and place in it."""
 
-    keys: np.ndarray = field(repr=False)
+    size: int
+    shift: np.uint32
+    first: np.ndarray = field(repr=False)
     items: np.ndarray = field(repr=False)
     places: np.ndarray = field(repr=False)
-    texts: list[str] = field(repr=False)
-    sizes: np.ndarray = field(repr=False)
+
+    @classmethod
+    def of(cls, size: int, hashes: np.ndarray, items: np.ndarray, places: np.ndarray) -> RunIndex:
+        bits = min(22, max(10, len(hashes).bit_length() + 4))
+        slots = hashes >> np.uint32(32 - bits)
+        order = np.argsort(slots, kind="stable")
+        first = np.concatenate([[0], np.cumsum(np.bincount(slots, minlength=1 << bits))]).astype(np.int32)
+        return cls(size, np.uint32(32 - bits), first, items[order].astype(np.int32), places[order].astype(np.int32))
 
     def __post_init__(self) -> None:
-        self.filter = np.zeros(1 << _FILTER_BITS, bool)
-        self.filter[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
-
-    def candidates(self, words: Words) -> list[tuple[int, int, int]]:
-        """Text, item, and the word at which the item would start; alike ones once."""
-        text = words.text
-        starts = np.flatnonzero((np.arange(len(text)) - words.first[text]) % STRIDE == 0)
-        found = []
-        for keys in _window_keys(words, starts):
-            at = np.flatnonzero(self.filter[keys >> np.uint64(64 - _FILTER_BITS)])
-            low, high = (np.searchsorted(self.keys, keys[at], side=side) for side in ("left", "right"))
-            n = high - low
-            entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-            start = np.repeat(starts[at], n)
-            found.append(np.stack([text[start], self.items[entry], (start - self.places[entry]) // STRIDE]))
-        both = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((3, 0), np.int64)
-        return [(i, item, start * STRIDE) for i, item, start in both.T.tolist()]
-
-
-def _plain_words(texts: pa.Array) -> Words:
-    return find_words(pc.utf8_lower(texts.cast(pa.large_string())), ALPHANUMERIC)
-
-
-def _window_keys(words: Words, starts: np.ndarray) -> Iterator[np.ndarray]:
-    """The keys of the windows from the given words, one array for each sample."""
-    text = words.text
-    # After each text stands a zero, which no walk leaves.
-    tokens = np.zeros(len(text) + len(words.first) - 1, np.uint64)
-    tokens[np.arange(len(text)) + text] = hash_spans(words.data, words.start, words.end)
-    for walk in range(WALKS):
-        at = starts + text[starts]
-        keys = np.full((SAMPLES, len(starts)), walk + 1, np.uint64)
-        for step in range(STEPS):
-            word = tokens[at]
-            for sample in np.flatnonzero((_CHOSEN[walk] == step).any(axis=1)):
-                keys[sample] = keys[sample] * np.uint64(0x9E3779B97F4A7C15) + word
-            at += ((word * _MOVES[walk, step]) >> np.uint64(63)).astype(np.int64)
-        for sample in range(SAMPLES):
-            yield mix(keys[sample] + np.uint64(sample))
-
-
-def index_items(texts: list[str | None]) -> ItemIndex:
-    words = _plain_words(pa.array(texts, pa.large_string()))
-    starts = np.arange(len(words.start))
-    keys = list(_window_keys(words, starts))
-    text = np.tile(words.text, len(keys))
-    place = np.tile(starts - words.first[words.text], len(keys))
-    # Sampled steps see whole windows only, but an item shorter than a walk is one window.
-    sizes = np.diff(words.first)
-    useful = (place == 0) | (place <= sizes[text] - STEPS // 2)
-    together = np.concatenate(keys)[useful] if keys else np.zeros(0, np.uint64)
-    order = np.argsort(together)
-    return ItemIndex(together[order], text[useful][order], place[useful][order], [_joined(words, i, 0, int(n)) for i, n in enumerate(sizes)], sizes)
-
-
-def _joined(words: Words, text: int, begin: int, end: int) -> str:
-    """Words of one text, by one space each; `begin` and `end` are clipped to the text."""
-    first, last = (int(x) for x in words.first[text:text + 2])
-    mine = range(max(first, first + begin), min(last, first + end))
-    return " ".join(words.data[words.start[i]:words.end[i]].tobytes().decode(errors="replace") for i in mine)
+        self.filled = self.first[1:] > self.first[:-1]
+
+    def shared(self, texts: PlainTexts) -> tuple[np.ndarray, np.ndarray]:
+        """The item of each run that the texts share with it, and the place where the item would start; some by chance."""
+        slots = texts.runs(self.size) >> self.shift
+        at = np.flatnonzero(self.filled[slots])
+        slots = slots[at]
+        low = self.first[slots]
+        n = self.first[slots + np.uint32(1)] - low
+        entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return self.items[entry], np.repeat(at, n) - self.places[entry]
+
+
+@dataclass
+class ItemIndex:
+    """The items' characters and hashed triples of them, the edits allowed in each, the runs a text must share with it, and the indexes of runs."""
+
+    texts: list[str] = field(repr=False)
+    triples: list[np.ndarray] = field(repr=False)
+    edits: np.ndarray = field(repr=False)
+    least: np.ndarray = field(repr=False)
+    runs: list[RunIndex] = field(repr=False)
+
+    def candidates(self, texts: PlainTexts) -> Iterator[tuple[int, int, int]]:
+        """Items, and the first and last place between which each may be."""
+        sizes = np.array([len(t) for t in self.texts], np.int64)
+        longest = int(sizes.max(initial=0))
+        span = len(texts.text) + longest + 2
+        found: list[tuple[int, int, int]] = []
+        for index in self.runs:
+            items, starts = index.shared(texts)
+            # The diagonals of a passage lie in two neighbouring bands.
+            bands = (items * np.int64(span)) + ((starts + (longest + 0.5)) * (1 / (self.edits + 1))[items]).astype(np.int64)
+            bands.sort()
+            edge = np.flatnonzero(np.diff(bands, prepend=-1))
+            bands, counts = bands[edge], np.diff(edge, append=len(bands))
+            counts[:-1] += np.where(np.diff(bands) == 1, counts[1:], 0)
+            bands = bands[counts >= self.least[bands // span]]
+            items = bands // span
+            edits = self.edits[items]
+            begins = bands % span * (edits + 1) - longest - edits
+            ends = begins + 2 * (edits + 1) + sizes[items] + 2 * edits
+            found += zip(items.tolist(), begins.tolist(), ends.tolist(), strict=True)
+        if found:
+            # Room for regions that begin before the first text or end after the last.
+            triples = np.pad(texts.runs(3), 4 * longest + 8)
+            yield from (x for x in found if self._plausible(x[0], triples, x[1] + 4 * longest + 8))
+
+    def _plausible(self, item: int, triples: np.ndarray, begin: int) -> bool:
+        """Whether two neighbouring bands share as many triples of characters with an item as its edits must leave."""
+        mine, width = self.triples[item], int(self.edits[item]) + 1
+        needed = len(mine) - 3 * (width - 1)
+        if needed <= 0:
+            return True
+        # Row i holds the triples from place i on.
+        same = np.ndarray((4 * width, len(mine)), np.uint32, triples, 4 * begin, (4, 4)) == mine
+        near = same.reshape(4, width, len(mine)).any(axis=1)
+        return int((near[:-1] | near[1:]).sum(axis=1).max()) >= needed
+
+
+def _surviving_runs(item: str, edits: int, size: int, draw: np.random.RandomState) -> np.ndarray:
+    """Which runs of an item have no edit, by way of editing, trial and run: at random places, one in each of as many equal stretches, one in each of some words."""
+    length = len(item)
+    anywhere = np.argsort(draw.random_sample((TRIALS, length)), axis=1)[:, :edits]
+    spread = ((np.arange(edits) + draw.random_sample((TRIALS, edits))) * length / max(1, edits)).astype(np.int64)
+    sizes = np.array([len(word) for word in item.split(" ")])
+    chosen = np.argsort(draw.random_sample((TRIALS, len(sizes))), axis=1)[:, :edits]
+    in_words = (np.cumsum(sizes + 1) - sizes - 1)[chosen] + (draw.random_sample(chosen.shape) * sizes[chosen]).astype(np.int64)
+    before = np.zeros((3, TRIALS, length + 1), np.int32)
+    for way, places in enumerate((anywhere, spread, in_words)):
+        np.put_along_axis(before[way, :, 1:], places, 1, axis=1)
+    np.cumsum(before, axis=2, out=before)
+    return before[:, :, size:] == before[:, :, :length + 1 - size]
+
+
+def index_items(texts: list[str | None], edits: float = 0.2) -> ItemIndex:
+    plain = PlainTexts.of(pa.array(texts, pa.large_string()))
+    parts = [plain.text[a:b] for a, b in zip(plain.first[:-1], plain.first[1:], strict=True)]
+    items = [part.strip() for part in parts]
+    begins = plain.first[:-1] + [len(part) - len(part.lstrip()) for part in parts]
+    allowed = np.array([int(edits * len(t)) for t in items], np.int64)
+    least, draw = np.zeros(len(items), np.int64), np.random.RandomState(3)
+    waiting, indexes = [i for i, t in enumerate(items) if t], []
+    for size, share, enough in RUNS:
+        hashes = plain.runs(size)
+        _, which, often = np.unique(hashes, return_inverse=True, return_counts=True)
+        found, left = [], []
+        for i in waiting:
+            mine = slice(begins[i], begins[i] + max(0, len(items[i]) - size + 1))
+            rarest = np.argsort(often[which[mine]], kind="stable")
+            places = rarest[:int(np.ceil(share * len(rarest)))]
+            survive = 0
+            if len(places):
+                counts = _surviving_runs(items[i], int(allowed[i]), size, draw)[:, :, places].sum(axis=2)
+                survive = int(np.sort(counts, axis=1)[:, int((1 - RECALL) * TRIALS)].min())
+            least[i] = max(1, survive)
+            if len(places) and survive >= enough:
+                found.append((hashes[mine][places], np.full(len(places), i), places))
+            else:
+                left.append(i)
+        waiting = left
+        if found:
+            indexes.append(RunIndex.of(size, *(np.concatenate(x) for x in zip(*found, strict=True))))
+    triples = plain.runs(3)
+    return ItemIndex(items, [triples[a:a + max(0, len(t) - 2)] for a, t in zip(begins, items, strict=True)], allowed, least, indexes)
 
 
 def infix_distance(item: str, text: str, most: int) -> int:
@@ -166,27 +247,27 @@ def _blocks(benchmark: DataFrame, item_id: str, item_text: str, edits: float) ->
     """For each block of items, the function that lists those in a text."""
     rows, kind = benchmark.select(item_id, item_text).toLocalIterator(), benchmark.schema[item_id].dataType
     while block := list(islice(rows, BLOCK_ITEMS)):
-        yield _search(pa.array([r[0] for r in block], to_arrow_type(kind)), index_items([r[1] for r in block]), edits, kind.simpleString())
+        yield _search(pa.array([r[0] for r in block], to_arrow_type(kind)), index_items([r[1] for r in block], edits), kind.simpleString())
 
 
-def _search(ids: pa.Array, index: ItemIndex, edits: float, kind: str) -> Callable[[str], Column]:
+def _search(ids: pa.Array, index: ItemIndex, kind: str) -> Callable[[str], Column]:
     @F.arrow_udf(f"array<struct<item_id:{kind},item_chars:int,distance:int>>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             out: list[list[dict]] = [[] for _ in range(len(texts))]
-            for begin, end in slices(texts):
-                words = _plain_words(texts[begin:end])
+            for begin, end in slices(texts, SEARCHED_BYTES):
+                plain = PlainTexts.of(texts[begin:end])
                 best: dict[tuple[int, int], int] = {}
-                for i, item, start in index.candidates(words):
-                    wanted, size = index.texts[item], int(index.sizes[item])
-                    most = int(edits * len(wanted))
-                    slack = size // 4 + STRIDE
-                    start -= int(words.first[i])
-                    if best.get((i, item), most + 1) > 0:
-                        distance = infix_distance(wanted, _joined(words, i, start - slack, start + size + slack), most)
-                        best[i, item] = min(distance, best.get((i, item), most + 1))
+                for item, low, high in index.candidates(plain):
+                    wanted, most = index.texts[item], int(index.edits[item])
+                    i = max(0, int(np.searchsorted(plain.first, low, side="right")) - 1)
+                    while i < end - begin and plain.first[i] < high:
+                        part = plain.text[max(low, int(plain.first[i])):min(high, int(plain.first[i + 1]))]
+                        if len(part) >= len(wanted) - most and best.get((i, item), most + 1) > 0:
+                            best[i, item] = min(infix_distance(wanted, part, most), best.get((i, item), most + 1))
+                        i += 1
                 for (i, item), distance in sorted(best.items()):
-                    if distance <= edits * len(index.texts[item]):
+                    if distance <= index.edits[item]:
                         out[begin + i].append({"item_id": ids[item].as_py(), "item_chars": len(index.texts[item]), "distance": distance})
             yield pa.array(out, pa.list_(pa.struct([("item_id", ids.type), ("item_chars", pa.int32()), ("distance", pa.int32())])))
 

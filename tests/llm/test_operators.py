@@ -127,6 +127,42 @@ def test_benchmark_passages_are_found_and_clean_texts_left_alone(spark):
     assert decontamination.find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [5, 6, 8, 10, 12, 15, 20, 40])
+def test_benchmark_passages_of_any_size_are_found_up_to_the_edit_limit(size):
+    draw = random.Random(size)
+    items = [" ".join(prose(9000 + 100 * size + i, size)) for i in range(40)]
+    index = decontamination.index_items(items)
+
+    def edited(item: str, places: list[int], kinds: str) -> str:
+        letters = list(item)
+        for at in places:
+            kind = draw.choice(kinds)
+            letters[at] = "" if kind == "-" else letters[at] + "z" if kind == "+" else "z"
+        return "".join(letters)
+
+    def found(changed: list[str]) -> float:
+        texts = [" ".join([*prose(i, 31 + i % 7), text, *prose(i + 500, 30)]) for i, text in enumerate(changed)]
+        plain = decontamination.PlainTexts.of(pa.array(texts))
+        near = {(int(decontamination.np.searchsorted(plain.first, (a + b) // 2, side="right")) - 1, item) for item, a, b in index.candidates(plain)}
+        return sum((i, i % len(items)) in near for i in range(len(texts))) / len(texts)
+
+    limit = lambda item: int(0.2 * len(item))
+    assert found(items) == 1
+    assert found([edited(x, draw.sample(range(len(x)), limit(x)), "-+x") for x in items * 5]) >= 0.97
+    one_a_word = [[draw.randrange(m.start(), m.end()) for m in re.finditer(r"\w+", x)][:limit(x)] for x in items * 5]
+    assert found([edited(x, places, "x") for x, places in zip(items * 5, one_a_word, strict=True)]) >= 0.97
+
+
+def test_short_benchmark_passages_in_other_scripts_and_at_the_ends_of_texts(spark):
+    items = ["это короткий вопрос для проверки", "どの都市が日本の首都ですか", "a b", "what is the capital of this country"]
+    texts = ["x. Это КОРОТКИЙ вопрос, для проверки", "どの都市が日本の首都でしたか。", "A, b", "what is the capitol of that country?", "nothing of the kind", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.distance) for r in decontamination.find_benchmark_passages(docs, benchmark).collect()}
+    assert got == {(i, j, decontamination.infix_distance(item, plain, 99)) for i, text in enumerate(texts) for j, item in enumerate(items)
+                   for plain in [" ".join(re.findall(r"\w+", (text or "").lower()))] if decontamination.infix_distance(item, plain, 99) <= 0.2 * len(item)}
+
+
 def test_infix_distance_equals_the_edit_table():
     draw = random.Random(1)
     for _ in range(500):
