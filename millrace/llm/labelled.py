@@ -12,12 +12,20 @@ def held_out(doc_id: Column | str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) if isinstance(doc_id, str) else F.crc32(doc_id.cast("string").cast("binary")), F.lit(0)) % 5 == 0
 
 
-def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, per_class: int, chars: int) -> tuple[list[str], np.ndarray, np.ndarray]:
+def pieces_of(text: Column | str, chars: int, pieces: int) -> Column:
+    """A text of at most `chars` characters as it is; of a longer one so many equal pieces from start to end, joined by spaces."""
+    size = max(1, (chars + 1) // pieces - 1)
+    gap = (F.length(text) - size) / max(1, pieces - 1)
+    parts = [F.substring(text, F.floor(gap * i).cast("int") + 1, F.lit(size)) for i in range(pieces)]
+    return F.when(F.length(text) <= chars, F.col(text) if isinstance(text, str) else text).otherwise(F.concat_ws(" ", *parts))
+
+
+def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, per_class: int, chars: int, pieces: int = 1) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Texts, their 0/1 labels and class weights, for fitting on the driver.
 
     At most `per_class` rows of each class, chosen by a hash of their id among the
-    rows that are not held out, and at most `chars` characters of each: the bound
-    on what reaches the driver. The weights restore the classes' real shares. Rows
+    rows that are not held out, and at most `chars` characters of each, from its
+    start or in `pieces` from all of it: the bound on what reaches the driver. The weights restore the classes' real shares. Rows
     without a text, an id or a label are left out.
     """
     usable = labels.select(F.col("doc_id").alias("id"), F.col(label).cast("int").alias("y")).where(~held_out("id") & F.col("id").isNotNull())
@@ -27,7 +35,7 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, per_class: i
         order = [F.xxhash64("id"), F.col("id")]
         ids = usable.where(F.col("y") == y).select("id").distinct().orderBy(*order).limit(per_class)
         rows = (
-            docs.select(F.col("doc_id").alias("id"), F.left("text", F.lit(chars)).alias("text"))
+            docs.select(F.col("doc_id").alias("id"), (pieces_of("text", chars, pieces) if pieces > 1 else F.left("text", F.lit(chars))).alias("text"))
             .where(F.length("text") > 0)
             .join(F.broadcast(ids), "id")
             .orderBy(*order, "text").limit(per_class).collect()

@@ -26,6 +26,8 @@ MAX_REPEATED_SHARE = 20
 MIN_PROBABILITY = 0.3
 TABLE_BITS = 16
 REPEAT_WINDOW = 5
+#: Pieces of a long text that the fit reads, so that faults further on count as well.
+PIECES = 8
 _KINDS = 4
 _IS_SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -62,13 +64,13 @@ def _ngrams(words: Words, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.n
         yield runs, np.minimum(words.offsets, len(runs))
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = 1000, chars: int = 2048, rounds: int = 80) -> QualityModel:
-    """Fits on at most `per_class` labelled texts of each class and `chars` characters of each.
+def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = 2000, chars: int = 4096, rounds: int = 150) -> QualityModel:
+    """Fits on at most `per_class` labelled texts of each class and `chars` characters of each, in pieces from all of a longer text.
 
     Every fourth text is kept for the calibration. Without texts of both classes
     every text counts as good.
     """
-    texts, classes, shares = sample_labelled(docs, labels, label, per_class, chars)
+    texts, classes, shares = sample_labelled(docs, labels, label, per_class, chars, PIECES)
     weights = np.zeros((_KINDS, 1 << TABLE_BITS))
     if len(set(classes.tolist())) < 2:
         return QualityModel(weights, offset=40.0)

@@ -15,7 +15,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from millrace.llm import compression_quality, decontamination, html_text, near_duplicates, piece_counts, quality_rules, repeated_passages, toxicity, warc
+from millrace.llm import compression_quality, decontamination, html_text, labelled, near_duplicates, piece_counts, quality_rules, repeated_passages, toxicity, warc
 from millrace.llm.byte_bpe import SPLIT_PATTERN
 from millrace.llm.components import connected_components
 from millrace.llm.queries import tokenizer
@@ -277,6 +277,18 @@ def test_classifiers_on_held_out_texts(spark):
             assert held.select(F.avg((F.col("v") == F.col(label).cast("boolean")).cast("int"))).first()[0] > 0.95
 
 
+def test_the_quality_fit_reads_long_texts_to_their_end(spark):
+    rows = [(i, " ".join(prose(i, 1200) + (["BAD!!"] * 1200 if i % 2 else prose(i + 5000, 1200)))) for i in range(60)]
+    docs = spark.createDataFrame([*rows, (60, "short one"), (61, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(62)], "doc_id long, quality int")
+    sample, classes, _ = labelled.sample_labelled(docs, labels, "quality", 100, 4096, quality_rules.PIECES)
+    assert all(("BAD!!" in text) == (good == 0) for text, good in zip(sample, classes, strict=True))
+    assert max(map(len, sample)) <= 4096 and {len(x) for x in sample} & {9, 4095, 4096}
+    model = quality_rules.fit_quality_model(docs, labels)
+    good = {r.doc_id: r.good for r in docs.select("doc_id", quality_rules.quality_verdict(model, "text")["good"].alias("good")).where("doc_id < 60").collect()}
+    assert all((p > 0.5) == (i % 2 == 0) for i, p in good.items())
+
+
 def test_rule_counts_equal_brute_force(texts):
     some = [*texts, "a b\na b\n \n a b\nc", "one two three four five six one two three four five", "x|y <b> #1\r\n"]
     for text in some[:-6] + some[-3:]:
