@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import compression_quality, decontamination, html_text, near_duplicates, piece_counts, quality_rules, repeated_passages, toxicity, warc
+from millrace.llm import (
+    compression_quality, decontamination, html_text, near_duplicates, piece_counts, quality_rules, repeated_passages, toxicity, warc, whitening,
+)
 from millrace.llm.byte_bpe import ByteBpe, read_ranks
 from millrace.llm.checkpoints import checkpoint_folder, new_folder
 from millrace.llm.columns import with_fields
@@ -110,3 +112,15 @@ def duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
     """The class of near-duplicates of each document, and how many documents are linked to it."""
     checkpoint_folder(spark)
     return near_duplicates.near_duplicates(_table(spark, tables, "documents").select("doc_id", "text")).select("doc_id", "class_id", "n_links")
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, one row each, with how much variance they explain."""
+    rows = _table(spark, tables, "embeddings").select("vec_id", whitening.integer_vector("embedding", 64, 1_000_000).alias("x")).where("x IS NOT NULL")
+    model = whitening.fit_whitening(spark, rows, "x")
+    result = with_fields(rows, whitening.whitened(model, "x"), ["deviation", "whitened"]).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
+    return result.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), F.col("deviation").cast("long").alias("deviation"),
+        "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).cast("double").alias("identity_error"),
+    )
