@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import (
-    compression_quality, decontamination, html_text, near_duplicates, piece_counts, quality_rules, repeated_passages, repeated_strings,
-    toxicity, warc, whitening,
+    compression_quality, decontamination, html_text, near_duplicates, phrases, piece_counts, quality_rules, repeated_passages,
+    repeated_strings, toxicity, warc, whitening,
 )
 from millrace.llm.byte_bpe import ByteBpe, read_ranks
 from millrace.llm.checkpoints import checkpoint_folder, new_folder
@@ -131,3 +131,8 @@ def texts_without_repeated_strings(spark: SparkSession, tables: str) -> DataFram
     """How many bytes of each document stand in repeated strings of 200 bytes, and a digest of the others."""
     kept = repeated_strings.remove_repeated_strings(spark, _table(spark, tables, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(spark, _table(spark, tables, "documents"))
