@@ -28,9 +28,11 @@ from millrace.llm.columns import pack, unpack, unused_name, with_fields
 from millrace.llm.suffix_sort import padded, same_bytes, sort_suffixes, words_of
 from millrace.llm.words import SLICE_BYTES, hash_spans, slices, text_bytes
 
-#: Bytes of text for each part of the sort, and of stretches sorted at once.
-PART_BYTES = 8 << 20
-SORT_BYTES = SLICE_BYTES
+#: Bytes of text for each part of the sort, and of stretches handled at once.
+PART_BYTES = 4 << 20
+SORT_BYTES = 1 << 20
+#: Suffixes sorted at once; more are dealt out by a hash of the string, so equal ones stay together.
+SORT_SUFFIXES = 1 << 19
 #: Longest gram that deals out the strings.
 GRAM = 24
 
@@ -229,10 +231,15 @@ def _repeats_among(data, runs, flags, grams, size) -> tuple[np.ndarray, np.ndarr
     within = np.arange(len(stretch)) - np.repeat(np.cumsum(runs[mine]) - runs[mine], runs[mine])
     starts = first[stretch] + within
     group = np.unique(grams[mine], return_inverse=True)[1]
-    order, shared = sort_suffixes(padded(_gather(data, begin[mine], lengths)), starts, size, group[stretch])
-    again = np.append(shared, 0) == size
-    hit = np.zeros(lengths.sum() + 1, bool)
-    hit[order] = again[:-1] | again[1:]
+    data = _gather(data, begin[mine], lengths)
+    rounds = -(-len(starts) // SORT_SUFFIXES)
+    turn = hash_spans(data, starts, starts + size) % np.uint64(rounds) if rounds > 1 else np.zeros(len(starts), np.uint64)
+    hit = np.zeros(len(data) + 1, bool)
+    for i in range(rounds):
+        some = np.flatnonzero(turn == i)
+        order, shared = sort_suffixes(padded(data), starts[some], size, group[stretch[some]])
+        again = np.append(shared, 0) == size
+        hit[order] = again[:-1] | again[1:]
     hit = hit[starts] & ~known[mine][stretch]
     opens = hit & ~np.concatenate([[False], hit[:-1] & (stretch[1:] == stretch[:-1])])
     closes = hit & ~np.concatenate([hit[1:] & (stretch[1:] == stretch[:-1]), [False]])

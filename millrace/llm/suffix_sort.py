@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Words that are compared at once, to bound memory.
+BLOCK_WORDS = 1 << 20
 _MASKS = np.array([(1 << 8 * i) - 1 for i in range(8)] + [(1 << 64) - 1], np.uint64)
 
 
@@ -30,6 +32,16 @@ def words_of(data: np.ndarray) -> np.ndarray:
 
 def same_bytes(words: np.ndarray, a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each i, whether the `sizes[i]` bytes at `a[i]` and at `b[i]` are equal."""
+    count = (sizes + 7) // 8
+    total = np.cumsum(count)
+    if len(sizes) > 1 and total[-1] > BLOCK_WORDS:
+        cuts = np.unique(np.searchsorted(total, np.arange(BLOCK_WORDS, total[-1], BLOCK_WORDS)))
+        blocks = zip(*(np.split(x, cuts[cuts > 0]) for x in (a, b, sizes)), strict=True)
+        return np.concatenate([_same_bytes(words, *block) for block in blocks])
+    return _same_bytes(words, a, b, sizes)
+
+
+def _same_bytes(words: np.ndarray, a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     count = (sizes + 7) // 8
     same = np.ones(len(sizes), bool)
     some = np.flatnonzero(count)

@@ -79,6 +79,8 @@ def test_repeated_strings_equal_brute_force(spark, size, monkeypatch):
 def test_long_texts_are_cut_in_pieces(spark, monkeypatch):
     monkeypatch.setattr(repeated_strings, "SLICE_BYTES", 500)
     monkeypatch.setattr(repeated_strings, "SORT_BYTES", 300)
+    monkeypatch.setattr(repeated_strings, "SORT_SUFFIXES", 100)
+    monkeypatch.setattr(suffix_sort, "BLOCK_WORDS", 10)
     draw = random.Random(3)
     long = "".join(draw.choices("abcdefgh", k=5000))
     assert check(spark, [long + long[300:900], "z" + long[1000:1100], None, "y" * 4000], 50) > 0
