@@ -27,6 +27,8 @@ from millrace.llm.words import find_words, hash_spans, mix, slices, window_hashe
 
 #: Bits of the filter that holds the proposed phrases: 16 MB.
 FILTER_BITS = 1 << 27
+#: Phrases written out at once.
+BLOCK_PHRASES = 1 << 15
 #: Bytes that end a piece of text, and those that words consist of.
 PIECE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 WORD_BYTES = ~PIECE_ENDS & ~np.isin(np.arange(256), list(b" \t"))
@@ -116,9 +118,11 @@ def _count(batches: Iterator[pa.RecordBatch], max_words: int, known: np.ndarray
                 shorter, chosen = found, np.flatnonzero(chosen)
                 if len(chosen):
                     distinct, first, counts = np.unique(found[chosen], return_index=True, return_counts=True)
-                    first = chosen[first]
-                    phrases = _joined(data, words.start, words.end, first, size)
-                    yield _rows(pa.DictionaryArray.from_arrays(pa.array(lang[first]), langs.dictionary).cast(pa.string()), phrases, distinct, counts)
+                    for at in range(0, len(first), BLOCK_PHRASES):
+                        some = slice(at, at + BLOCK_PHRASES)
+                        begins = chosen[first[some]]
+                        phrases = _joined(data, words.start, words.end, begins, size)
+                        yield _rows(pa.DictionaryArray.from_arrays(pa.array(lang[begins]), langs.dictionary).cast(pa.string()), phrases, distinct[some], counts[some])
 
 
 def _rows(langs, phrases: pa.Array, codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:

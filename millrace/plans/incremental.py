@@ -24,6 +24,7 @@ from millrace.operators.incremental import (
     latest_committed,
 )
 from millrace.plans.ingest import split_sales
+from millrace.plans.prices import PAIR, price_periods, price_points
 from millrace.sources.prices import valid_prices
 from millrace.sources.sales import revenue_rows
 
@@ -129,6 +130,8 @@ def read_revenue_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 _PRICE_STATE = ("product", "country", "price", "received_at", "file_name", "line_no")
+_PRICE_SCHEMA = "product string, country string, price double, received_at timestamp, file_name string, line_no bigint"
+_HISTORY_SCHEMA = "product string, country string, valid_from timestamp, valid_to timestamp, price double"
 
 
 def upsert_prices_increment(feed: DataFrame, root: str, max_deliveries: int | None = None,
@@ -167,6 +170,42 @@ def read_current_prices(spark: SparkSession, root: str) -> DataFrame:
     return state.select("product", "country", "price", F.col("received_at").alias("updated_at"))
 
 
+def merge_price_history(feed: DataFrame, root: str, max_deliveries: int | None = None, commit: bool = True) -> int | None:
+    """Merge the next batch of price deliveries into the stored price history.
+
+    A late delivery can split a period or join two, so the prices themselves are
+    kept beside the history. Each batch rewrites the periods of those products and
+    countries that it names; readers take each pair's newest version.
+    """
+    spark = feed.sparkSession
+    paths = _paths(root)
+    ledger = DeliveryLedger(spark, paths["ledger"])
+    earlier = committed_rows(spark, f"{paths['data']}/prices", ledger)
+    planned = ledger.plan(feed, max_deliveries)
+    if planned is None:
+        return None
+    batch, attempt, deliveries = planned
+    where = f"batch={batch}/attempt={attempt}"
+    valid_prices(batch_rows(feed, deliveries)).select(*_PRICE_STATE).write.mode("errorifexists").parquet(f"{paths['data']}/prices/{where}")
+    prices = fresh = spark.read.schema(_PRICE_SCHEMA).parquet(f"{paths['data']}/prices/{where}")
+    if earlier is not None:
+        prices = earlier.select(*_PRICE_STATE).join(fresh.select(*PAIR).distinct(), PAIR, "left_semi").unionByName(fresh)
+    price_periods(price_points(prices)).write.mode("errorifexists").parquet(f"{paths['data']}/periods/{where}")
+    if commit:
+        ledger.commit(batch, attempt)
+    return batch
+
+
+def read_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """The stored price history: product, country, valid_from, valid_to, price."""
+    paths = _paths(root)
+    periods = committed_rows(spark, f"{paths['data']}/periods", DeliveryLedger(spark, paths["ledger"]))
+    if periods is None:
+        return spark.createDataFrame([], _HISTORY_SCHEMA)
+    newest = periods.groupBy(*PAIR).agg(F.max("batch").alias("batch"))
+    return periods.join(newest, [*PAIR, "batch"], "left_semi").select(*PAIR, "valid_from", "valid_to", "price")
+
+
 def run_until_done(step: Callable[..., int | None], feed: DataFrame, root: str,
                    max_deliveries: int | None = None) -> int:
     """Apply batches until no delivery is pending; returns the number applied."""

@@ -25,3 +25,14 @@ FROM (SELECT product, min({{'neg': -price, 'country': country}}) AS b FROM ({_LA
 
 REJECTED_PRICE_LINES_SQL = _W + """
 SELECT file_name, received_at, line_no, line, reason FROM price_parsed WHERE reason IS NOT NULL"""
+
+PRICE_HISTORY_SQL = _W + """,
+points AS (
+  SELECT product, country, received_at, last(price ORDER BY file_name, line_no) AS price
+  FROM valid_prices GROUP BY product, country, received_at),
+changes AS (
+  SELECT *, lag(price) OVER (PARTITION BY product, country ORDER BY received_at) AS old FROM points
+  QUALIFY old IS NULL OR old <> price)
+SELECT product, country, received_at AS valid_from,
+       lead(received_at) OVER (PARTITION BY product, country ORDER BY received_at) AS valid_to, price
+FROM changes"""

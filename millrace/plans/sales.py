@@ -23,6 +23,7 @@ from millrace.operators.aggregates import (
     ratio_of_sums_by,
     sum_by,
 )
+from millrace.operators.edits import pairs_within_two_edits
 from millrace.operators.ranking import argmax_by, argmin_by, clamp_n, top_k_rows
 from millrace.sources.sales import priced_rows, revenue_rows, sales_rows
 
@@ -314,3 +315,15 @@ def revenue_change_drivers(feed: DataFrame) -> DataFrame:
         "country", F.lpad(F.col("y").cast("string"), 4, "0").alias("year"),
         "revenue_change", "price_effect", "volume_effect", "new_products", "dropped_products",
     )
+
+
+def product_name_variants(feed: DataFrame) -> DataFrame:
+    """Product names at most two typing errors apart, with how many sales rows use each.
+
+    Names are compared verbatim: letter case, white space and Unicode composition
+    count as differences. `product_a` is the smaller name in byte order.
+    """
+    names = sales_rows(feed).groupBy("product").agg(F.count("*").alias("rows"))
+    pairs = pairs_within_two_edits(names, "product", "rows")
+    return pairs.select(
+        F.col("a").alias("product_a"), F.col("b").alias("product_b"), "edits", F.col("count_a").alias("rows_a"), F.col("count_b").alias("rows_b"))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the sales reports, used to test them."""
 
-from millrace.plans.feeds_sql import SALES_CTES, exact_sum, ratio_exact, with_ctes
+from millrace.plans.feeds_sql import PRICE_CTES, SALES_CTES, exact_sum, ratio_exact, with_ctes
 
 _W = with_ctes(SALES_CTES)
 
@@ -111,3 +111,23 @@ INGEST_SALES_TABLE_SQL = _W + """
 SELECT file_name, received_at, line_no, country, order_method, retailer_type, product_line, product_type,
        product, year, quarter, revenue, quantity, gross_margin
 FROM sales_rows WHERE revenue IS NOT NULL"""
+
+SALES_AT_LIST_PRICE_SQL = with_ctes(SALES_CTES, PRICE_CTES) + """
+SELECT s.file_name, s.received_at, s.line_no, s.product, s.country, revenue / quantity AS unit_price, list_price,
+       CASE WHEN list_price <> 0 THEN revenue / quantity / list_price END AS price_ratio
+FROM priced_rows s ASOF LEFT JOIN (
+  SELECT product, country, received_at, last(price ORDER BY file_name, line_no) AS list_price
+  FROM valid_prices GROUP BY product, country, received_at) p
+ON s.product = p.product AND s.country = p.country AND s.received_at >= p.received_at
+WHERE quantity <> 0"""
+
+# Compares every two names. levenshtein counts bytes here, so each letter is first written as a byte of its own (up to 127 different ones).
+PRODUCT_NAME_VARIANTS_SQL = _W + """,
+names AS (SELECT product, count(*) AS n, regexp_extract_all(product, '(?s).') AS letters FROM sales_rows GROUP BY product)
+SELECT a.product AS product_a, b.product AS product_b,
+       levenshtein(array_to_string(list_transform(a.letters, lambda c: chr(list_position(alphabet, c)::INT)), ''),
+                   array_to_string(list_transform(b.letters, lambda c: chr(list_position(alphabet, c)::INT)), ''))::INT AS edits,
+       a.n AS rows_a, b.n AS rows_b
+FROM names a JOIN names b ON encode(a.product) < encode(b.product) AND abs(len(a.letters) - len(b.letters)) <= 2,
+     (SELECT list(DISTINCT letter) AS alphabet FROM (SELECT unnest(letters) AS letter FROM names))
+WHERE edits <= 2"""

@@ -21,6 +21,7 @@ from millrace.functions.geo import signed_degrees
 from millrace.functions.numbers import EXACT_TYPE, exact_of, exact_ratio, number_text, parse_double
 from millrace.operators.aggregates import count_by, exact_mean, exact_sum, mean_by
 from millrace.operators.ranking import argmax_by, clamp_n, top_n_distinct, top_n_distinct_by
+from millrace.operators.selection import exact_medians
 from millrace.sources.weather import temperature_rows, valid_readings
 
 # Survivor order among readings with an equal temperature.
@@ -337,3 +338,9 @@ def warming_since_baseline(feed: DataFrame, first_year: int = 1951, last_year: i
     return compared.groupBy("year").agg(
         (F.round(F.sum("above") / F.sum("n"), 9) + F.lit(0.0)).alias("avg_anomaly"), F.sum("n").alias("readings")
     )
+
+
+def exact_median_temperature_by_country(feed: DataFrame) -> DataFrame:
+    """Number of readings and true median temperature per country, for figures that get published."""
+    medians = exact_medians(valid_readings(feed), ["country"], "temperature")
+    return medians.select("country", F.col("count").alias("readings"), F.col("median").alias("median_temperature"))

@@ -124,3 +124,6 @@ FROM (SELECT *, {_degrees('latitude')} AS lat, {_degrees('longitude')} AS lon,
       FROM readings)
 WHERE lat IS NOT NULL AND lon IS NOT NULL
 GROUP BY country, city"""
+
+EXACT_MEDIAN_TEMPERATURE_BY_COUNTRY_SQL = _W + """
+SELECT country, count(*) AS readings, median(temperature) AS median_temperature FROM readings GROUP BY country"""

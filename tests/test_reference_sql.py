@@ -68,6 +68,11 @@ CASES = {
     "priciest_country_from_latest_prices": (
         jobs.priciest_country_from_latest_prices, prices_sql.PRICIEST_COUNTRY_FROM_LATEST_PRICES_SQL),
     "rejected_price_lines": (jobs.rejected_price_lines, prices_sql.REJECTED_PRICE_LINES_SQL),
+    "sales_at_list_price": (jobs.sales_at_list_price, sales_sql.SALES_AT_LIST_PRICE_SQL),
+    "product_name_variants": (jobs.product_name_variants, sales_sql.PRODUCT_NAME_VARIANTS_SQL),
+    "price_history": (jobs.price_history, prices_sql.PRICE_HISTORY_SQL),
+    "exact_median_temperature_by_country": (
+        jobs.exact_median_temperature_by_country, temperatures_sql.EXACT_MEDIAN_TEMPERATURE_BY_COUNTRY_SQL),
     "word_count": (jobs.word_count, text_sql.WORD_COUNT_SQL),
     "tokenize_lines": (jobs.tokenize_lines, text_sql.TOKENIZE_LINES_SQL),
     "top_words": (jobs.top_words, text_sql.TOP_WORDS_SQL),
