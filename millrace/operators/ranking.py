@@ -17,6 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Groups that the rows of an overall top-N are dealt to.
+DEALT_GROUPS = 32
+
+
 def _normalised(score: Column) -> Column:
     # -0.0 and 0.0 are one value; keep the ordering key free of the sign of zero.
     return F.when(score == 0, F.lit(0.0)).otherwise(score)
@@ -85,16 +89,16 @@ def top_n_distinct(
 ) -> DataFrame:
     """The N highest (or lowest) distinct scores, one whole row each, with a rank.
 
-    The Nth distinct score is found first, from the scores alone. Only rows that
-    reach it take part in the aggregate that picks one survivor per value.
+    Rows are dealt to groups by their tie-break, and each group keeps those that
+    reach its own N highest scores. Spark applies that limit before the shuffle, so
+    a task sends few rows, and one frequent score is spread over the groups.
     """
     n = clamp_n(n)
     direction = F.desc(score) if descending else F.asc(score)
-    scores = df.where(F.col(score).isNotNull()).select(_normalised(F.col(score)).alias(score)).distinct()
-    best = scores.orderBy(direction).limit(n)
-    cutoff = best.agg((F.min if descending else F.max)(score)).scalar()
-    reached = F.col(score) >= cutoff if descending else F.col(score) <= cutoff
-    survivors = distinct_survivors(df.where(reached), score, tie_break, payload)
+    scored = df.where(F.col(score).isNotNull()).withColumn(score, _normalised(F.col(score)))
+    group = Window.partitionBy(F.pmod(F.xxhash64(*tie_break), F.lit(DEALT_GROUPS))).orderBy(direction)
+    reached = scored.withColumn("_reached", F.dense_rank().over(group)).where(F.col("_reached") <= n).drop("_reached")
+    survivors = distinct_survivors(reached, score, tie_break, payload)
     top = survivors.orderBy(direction).limit(n)
     # The window only ever sees the N rows kept by the limit.
     return top.withColumn("rank", F.row_number().over(Window.orderBy(direction)).cast("int"))
