@@ -9,12 +9,14 @@ it. Parameters take their documented defaults; call the functions in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.functions.numbers import decimal_text
 from millrace.operators.incremental import new_attempt
 from millrace.plans import deliveries, demand, exports, incremental, ingest, prices, quality, requests, sales, temperatures, text
 from millrace.session import state_path
-from millrace.sinks.text import write_lines
+from millrace.sinks.text import key_value_line, write_lines
 from millrace.sources.feeds import read_table
 from millrace.sources.prices import read_price_lines as _read_price_lines
 from millrace.sources.sales import read_sales_lines as _read_sales_lines
@@ -58,6 +60,20 @@ def _exported(spark: SparkSession, lines: DataFrame, name: str, order: list[str]
     return lines
 
 
+def _written(spark: SparkSession, report: DataFrame, name: str, order: list, line: Column) -> DataFrame:
+    """The report, after it was written as text lines in order to a new folder below the checkpoint folder."""
+    report = report.checkpoint()
+    write_lines(report.withColumn("_line", line), _fresh_state(spark, name), order, "_line")
+    return report
+
+
+def _written_by_key(spark: SparkSession, report: DataFrame, name: str, keys: list[str], *values: str) -> DataFrame:
+    """Written as 'key<TAB>value' lines sorted by key, numbers as plain decimal text."""
+    kinds = dict(report.dtypes)
+    texts = [decimal_text(v) if kinds[v] == "double" else F.col(v) for v in values]
+    return _written(spark, report, name, keys, key_value_line(keys, texts))
+
+
 # Readers and quality -------------------------------------------------------
 
 def read_sales_lines(spark, tables_dir):
@@ -112,45 +128,57 @@ def out_of_order_deliveries(spark, tables_dir):
     return deliveries.out_of_order_deliveries(read_table(spark, tables_dir, "sales_deliveries"))
 
 
+def _write_counts(spark: SparkSession, counts: dict[str, int], root: str) -> None:
+    spark.createDataFrame([counts], "accepted bigint, quarantined bigint").write.json(f"{root}/counts")
+
+
 def ingest_sales_table(spark, tables_dir):
-    """Write the sales table and its quarantine to new folders; return the table as stored."""
+    """Write the sales table, its quarantine and the counts of both to new folders; return the table as stored."""
     feed, root = _retail(spark, tables_dir), _fresh_state(spark, "sales_table")
-    ingest.ingest_sales(feed, f"{root}/table", f"{root}/quarantine")
+    counts = ingest.ingest_sales(feed, f"{root}/table", f"{root}/quarantine")
+    _write_counts(spark, counts, root)
     table = ingest.ingest_sales_table(feed)
     return spark.read.schema(table.schema).parquet(f"{root}/table").select(*table.columns)
 
 
 def ingest_weather_table(spark, tables_dir):
-    """Write the readings and their quarantine to new folders; return the readings as stored."""
+    """Write the readings, their quarantine and the counts of both to new folders; return the readings as stored."""
     feed, root = _weather(spark, tables_dir), _fresh_state(spark, "weather_table")
-    ingest.ingest_weather(feed, f"{root}/table", f"{root}/quarantine")
+    counts = ingest.ingest_weather(feed, f"{root}/table", f"{root}/quarantine")
+    _write_counts(spark, counts, root)
     return spark.read.schema(ingest.ingest_weather_table(feed).schema).parquet(f"{root}/table")
 
 
 # Sales -----------------------------------------------------------------------
 
 def revenue_by_country(spark, tables_dir):
-    return sales.revenue_by_country(_retail(spark, tables_dir))
+    report = sales.revenue_by_country(_retail(spark, tables_dir))
+    return _written_by_key(spark, report, "revenue_by_country", ["country"], "total_revenue")
 
 
 def revenue_by_country_year(spark, tables_dir):
-    return sales.revenue_by_country_year(_retail(spark, tables_dir))
+    report = sales.revenue_by_country_year(_retail(spark, tables_dir))
+    return _written_by_key(spark, report, "revenue_by_country_year", ["country", "year"], "total_revenue")
 
 
 def avg_price_by_country(spark, tables_dir):
-    return sales.avg_price_by_country(_retail(spark, tables_dir))
+    report = sales.avg_price_by_country(_retail(spark, tables_dir))
+    return _written_by_key(spark, report, "avg_price_by_country", ["country"], "avg_price")
 
 
 def avg_price_by_product_country(spark, tables_dir):
-    return sales.avg_price_by_product_country(_retail(spark, tables_dir))
+    report = sales.avg_price_by_product_country(_retail(spark, tables_dir))
+    return _written_by_key(spark, report, "avg_price_by_product_country", ["product", "country"], "avg_price")
 
 
 def mean_row_price_by_country(spark, tables_dir):
-    return sales.mean_row_price_by_country(_retail(spark, tables_dir))
+    report = sales.mean_row_price_by_country(_retail(spark, tables_dir))
+    return _written_by_key(spark, report, "mean_row_price_by_country", ["country"], "mean_row_price")
 
 
 def priciest_country_by_product_from_sales(spark, tables_dir):
-    return sales.priciest_country_by_product_from_sales(_retail(spark, tables_dir))
+    report = sales.priciest_country_by_product_from_sales(_retail(spark, tables_dir))
+    return _written_by_key(spark, report, "priciest_country_by_product_from_sales", ["product"], "country", "avg_price")
 
 
 def export_avg_price_file(spark, tables_dir):
@@ -241,6 +269,14 @@ def demand_by_temperature(spark, tables_dir):
     return demand.demand_by_temperature(_retail(spark, tables_dir), _weather(spark, tables_dir))
 
 
+def sales_at_list_price(spark, tables_dir):
+    return prices.sales_at_list_price(_retail(spark, tables_dir), _prices(spark, tables_dir))
+
+
+def product_name_variants(spark, tables_dir):
+    return sales.product_name_variants(_retail(spark, tables_dir))
+
+
 def hourly_sales_arrivals(spark, tables_dir):
     return sales.hourly_sales_arrivals(_retail(spark, tables_dir))
 
@@ -248,7 +284,8 @@ def hourly_sales_arrivals(spark, tables_dir):
 # Prices ----------------------------------------------------------------------
 
 def priciest_country_by_product(spark, tables_dir):
-    return prices.priciest_country_by_product(_prices(spark, tables_dir))
+    report = prices.priciest_country_by_product(_prices(spark, tables_dir))
+    return _written_by_key(spark, report, "priciest_country_by_product", ["product"], "country", "avg_price")
 
 
 def upsert_latest_prices(spark, tables_dir):
@@ -262,23 +299,28 @@ def priciest_country_from_latest_prices(spark, tables_dir):
 # Temperatures ------------------------------------------------------------------
 
 def yearly_mean_temperature(spark, tables_dir):
-    return temperatures.yearly_mean_temperature(_weather(spark, tables_dir))
+    report = temperatures.yearly_mean_temperature(_weather(spark, tables_dir))
+    return _written_by_key(spark, report, "yearly_mean_temperature", ["year"], "avg_temperature")
 
 
 def yearly_mean_temperature_text_year(spark, tables_dir):
-    return temperatures.yearly_mean_temperature_text_year(_weather(spark, tables_dir))
+    report = temperatures.yearly_mean_temperature_text_year(_weather(spark, tables_dir))
+    return _written_by_key(spark, report, "yearly_mean_temperature_text_year", ["year"], "avg_temperature")
 
 
 def yearly_mean_temperature_in_country(spark, tables_dir):
-    return temperatures.yearly_mean_temperature_in_country(_weather(spark, tables_dir), DEFAULT_COUNTRY)
+    report = temperatures.yearly_mean_temperature_in_country(_weather(spark, tables_dir), DEFAULT_COUNTRY)
+    return _written_by_key(spark, report, "yearly_mean_temperature_in_country", ["year"], "avg_temperature")
 
 
 def hottest_readings(spark, tables_dir):
-    return temperatures.hottest_readings(_weather(spark, tables_dir), DEFAULT_N)
+    report = temperatures.hottest_readings(_weather(spark, tables_dir), DEFAULT_N)
+    return _written(spark, report, "hottest_readings", [F.desc("temperature")], F.col("line"))
 
 
 def hottest_readings_in_country(spark, tables_dir):
-    return temperatures.hottest_readings_in_country(_weather(spark, tables_dir), DEFAULT_COUNTRY, DEFAULT_N)
+    report = temperatures.hottest_readings_in_country(_weather(spark, tables_dir), DEFAULT_COUNTRY, DEFAULT_N)
+    return _written(spark, report, "hottest_readings_in_country", [F.desc("temperature")], F.col("line"))
 
 
 def export_hottest_readings(spark, tables_dir):
@@ -357,6 +399,10 @@ def warming_since_baseline(spark, tables_dir):
     return temperatures.warming_since_baseline(_weather(spark, tables_dir))
 
 
+def exact_median_temperature_by_country(spark, tables_dir):
+    return temperatures.exact_median_temperature_by_country(_weather(spark, tables_dir))
+
+
 def validate_report_requests(spark, tables_dir):
     return requests.validate_report_requests(_requests(spark, tables_dir))
 
@@ -371,7 +417,8 @@ def run_report_requests(spark, tables_dir):
 # Text --------------------------------------------------------------------------
 
 def word_count(spark, tables_dir):
-    return text.word_count(_story(spark, tables_dir))
+    report = text.word_count(_story(spark, tables_dir))
+    return _written_by_key(spark, report, "word_count", ["word"], "count")
 
 
 def tokenize_lines(spark, tables_dir):
@@ -445,3 +492,12 @@ def upsert_latest_prices_incrementally(spark, tables_dir):
     incremental.run_until_done(incremental.upsert_prices_increment, feed, root,
                                incremental.deliveries_per_batch(feed, INCREMENTAL_BATCHES))
     return incremental.read_current_prices(spark, root)
+
+
+def price_history(spark, tables_dir):
+    """Merge price deliveries batch by batch into the stored price history."""
+    feed = read_table(spark, tables_dir, "price_lines")
+    root = _fresh_state(spark, "price_history")
+    incremental.run_until_done(incremental.merge_price_history, feed, root,
+                               incremental.deliveries_per_batch(feed, INCREMENTAL_BATCHES))
+    return incremental.read_price_history(spark, root)
