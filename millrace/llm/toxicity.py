@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.labelled import fit_probability, probability, sample_labelled
-from millrace.llm.words import ALPHANUMERIC, Words, find_words, hash_spans, slices
+from millrace.llm.words import ALPHANUMERIC, Words, among, find_words, hash_spans, slices
 
-#: Tokens are the first bytes of lower-cased words, which joins the forms of a stem.
-STEM_BYTES = 4
+#: Tokens are the first characters of lower-cased words, which joins the forms of a stem.
+STEM = 4
+#: Where words aren't spaced, each character begins a token of so many.
+RUN = 2
 TABLE_BITS = 18
 #: The prior counts each token this often, dealt to the classes by their size; a score is the
 #: log-odds less so many standard errors, and less what each token costs a passage.
@@ -98,18 +100,35 @@ def maximal_segments(rises: np.ndarray, sums: np.ndarray) -> list[tuple[int, int
     return [(begin, end) for begin, end, *_ in found]
 
 
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Which bytes begin a character of a script without spaces: Chinese, Japanese, Thai, Lao, Burmese and Khmer."""
+    after = np.append(data[1:], np.uint8(0))
+    return (
+        ((data >= 0xE3) & (data <= 0xE9)) | ((data == 0xE0) & (after >= 0xB8) & (after <= 0xBB))
+        | ((data == 0xE1) & ((after <= 0x82) | (after == 0x9E) | (after == 0x9F))) | ((data == 0xF0) & (after >= 0xA0) & (after <= 0xAF))
+    )
+
+
 def _words(texts: pa.Array) -> Words:
-    return find_words(pc.utf8_lower(texts), ALPHANUMERIC)
+    """The tokens of lower-cased texts: word stems, and overlapping character pairs where words aren't spaced."""
+    words = find_words(pc.utf8_lower(texts), ALPHANUMERIC)
+    letters = np.flatnonzero((words.data & 0xC0) != 0x80)
+    unspaced = letters[_unspaced(words.data)[letters]]
+    start = np.union1d(words.start, unspaced)
+    word_end = words.end[np.searchsorted(words.start, start, side="right") - 1]
+    size = np.where(among(start, unspaced), RUN, STEM)
+    cut = np.append(letters, len(words.data))[np.minimum(np.searchsorted(letters, start) + size, len(letters))]
+    return Words(words.data, words.offsets, start, np.minimum(word_end, cut), np.searchsorted(start, words.offsets))
 
 
 def _tokens(words: Words) -> np.ndarray:
-    return (hash_spans(words.data, words.start, np.minimum(words.end, words.start + STEM_BYTES)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+    return (hash_spans(words.data, words.start, words.end) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 3000, chars: int = 16384) -> ToxicityModel:
     """Fits on at most `per_class` labelled texts of each class and `chars` characters of each.
 
-    Without texts of both classes no token scores, and every text is harmless.
+    Every fourth text is kept for the calibration. Without texts of both classes no token scores, and every text is harmless.
     """
     texts, classes, weights = sample_labelled(docs, labels, label, per_class, chars)
     if len(set(classes.tolist())) < 2:
@@ -121,13 +140,14 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic",
         found.append(_tokens(words))
         sizes.append(np.diff(words.first))
     tokens, size = np.concatenate(found), np.concatenate(sizes)
-    first, toxic = np.concatenate([[0], np.cumsum(size)]), np.repeat(classes == 1, size)
-    counts = [np.bincount(tokens[toxic == side], minlength=1 << TABLE_BITS) for side in (True, False)]
-    posterior = [n + PRIOR_COUNT * n.sum() / len(tokens) for n in counts]
+    spare = np.arange(len(texts)) % 4 == 3
+    first, toxic, fits = np.concatenate([[0], np.cumsum(size)]), np.repeat(classes == 1, size), np.repeat(~spare, size)
+    counts = [np.bincount(tokens[fits & (toxic == side)], minlength=1 << TABLE_BITS) for side in (True, False)]
+    posterior = [n + PRIOR_COUNT * max(1, n.sum()) / max(1, fits.sum()) for n in counts]
     odds = [np.log(n / (n.sum() - n)) for n in posterior]
     scores = odds[0] - odds[1] - STANDARD_ERRORS * np.sqrt(1 / posterior[0] + 1 / posterior[1]) - DRIFT
     # Where harmless tokens' mean of exp(decay * score) is 1; it rises from below 1 as their mean score is negative.
-    share = counts[1] / counts[1].sum()
+    share = counts[1] / max(1, counts[1].sum())
     low, high = 1e-3, 20.0
     for _ in range(60):
         decay = (low + high) / 2
@@ -139,13 +159,14 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     harmless = classes == 0
     density = harmless.sum() / np.sum(np.maximum(1, size[harmless]) * np.exp(-decay * best[harmless]))
     model = ToxicityModel(scores, decay, float(density))
-    return ToxicityModel(scores, decay, float(density), *fit_probability(model.evidence(array), classes, weights))
+    return ToxicityModel(scores, decay, float(density), *fit_probability(model.evidence(array.filter(pa.array(spare))), classes[spare], weights[spare]))
 
 
 def toxicity(model: ToxicityModel, text: Column | str) -> Column:
     """A struct: `score`, the probability that a text is toxic, and `passages` (first_word, n_words, evidence).
 
-    Every significant passage is listed; words are runs of letters and digits.
+    Every significant passage is listed; words are runs of letters and digits, and
+    single characters in scripts without spaces.
     Null and empty texts have none and get the lowest score.
     """
     kind = "struct<score:double,passages:array<struct<first_word:int,n_words:int,evidence:double>>>"
