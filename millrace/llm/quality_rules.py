@@ -1,7 +1,7 @@
 """Quality rules for texts: fixed limits on counts, then a logistic regression on hashed n-grams.
 
 The regression is linear in the mean weight of a text's hashed words, word
-pairs and 3- and 5-byte character runs, so scoring is one table look-up per
+pairs and runs of three and five characters, so scoring is one table look-up per
 n-gram over whole Arrow batches. Its output is calibrated to the probability
 that a text is good, and a fixed threshold decides.
 """
@@ -29,6 +29,7 @@ REPEAT_WINDOW = 5
 #: Pieces of a long text that the fit reads, so that faults further on count as well.
 PIECES = 8
 _KINDS = 4
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 _IS_SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -54,14 +55,17 @@ def _ngrams(words: Words, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.n
     yield (hashes >> shift).astype(np.int64), words.first
     pairs = window_starts(words, 2)
     yield (window_hashes(hashes, 2)[pairs] >> shift).astype(np.int64), np.searchsorted(pairs, words.first)
-    data = words.data.astype(np.uint64)
+    letters = np.frombuffer(words.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32).astype(np.uint64)
+    first = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])[words.offsets]
     for size in (3, 5):
-        runs = np.zeros(max(0, len(data) - size + 1), np.uint64)
+        runs = np.zeros(max(0, len(letters) - size + 1), np.uint64)
         for i in range(size if len(runs) else 0):
-            runs = (runs << np.uint64(8)) | data[i:i + len(runs)]
-        runs = ((runs * np.uint64(0x9E3779B97F4A7C15)) >> shift).astype(np.int64)
-        # A run that reaches into the next text counts for the first; it is a small part of either.
-        yield runs, np.minimum(words.offsets, len(runs))
+            runs = runs * _STEP + letters[i:i + len(runs)]
+        # Only runs that end in their own text, so that no text's score depends on its neighbours.
+        counts = np.maximum(0, np.diff(first) - size + 1)
+        bounds = np.concatenate([[0], np.cumsum(counts)])
+        own = np.repeat(first[:-1] - bounds[:-1], counts) + np.arange(bounds[-1])
+        yield (mix(runs[own]) >> shift).astype(np.int64), bounds
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = 2000, chars: int = 4096, rounds: int = 150) -> QualityModel:
