@@ -20,12 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from millrace.llm.columns import text_partitions
+
 _DICTIONARY_MAGIC = 0x184D2A5D
 _SKIPPABLE = range(0x184D2A50, 0x184D2A60)
 _EMPTY_FRAME = struct.pack("<II", 0x184D2A50, 0).decode()
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _END = b"\r\n\r\n"
 _FED = 1 << 14
+#: Bytes of pages that an archive holds on average, at most.
+ARCHIVE_BYTES = 256 << 20
 
 RECORD_SCHEMA = (
     "record_id string, record_type string, target_uri string, refers_to string, "
@@ -44,8 +48,10 @@ def _digests(payloads: pa.Array) -> pa.Array:
 
 def train_record_dictionary(pages: DataFrame, html: str = "html", samples: int = 500, size: int = 32 << 10) -> bytes:
     """A dictionary from at most `samples` pages, 16 KB of each; empty when they hold too little text."""
-    text = F.left(html, F.lit(16384))
-    rows = pages.where(F.length(html) > 0).select(F.xxhash64(html).alias("at"), text.alias("text")).orderBy("at").limit(samples).collect()
+    # Pages are chosen by hash alone; only the chosen ones' texts reach the driver.
+    hashed = pages.where(F.length(html) > 0).select(F.xxhash64(html).alias("at"), F.left(html, F.lit(16384)).alias("text"))
+    chosen = hashed.select("at").distinct().orderBy("at").limit(samples)
+    rows = hashed.join(F.broadcast(chosen), "at", "left_semi").groupBy("at").agg(F.min("text").alias("text")).orderBy("at").collect()
     try:
         return zstandard.train_dictionary(size, [r.text.encode() for r in rows]).as_bytes()
     except (zstandard.ZstdError, ValueError):
@@ -63,13 +69,15 @@ def write_archives(pages: DataFrame, path: str, date: str, smallest_revisit: int
     2024-01-31T12:00:00Z. Other columns are not stored.
     """
     dictionary = train_record_dictionary(pages)
-    rows = pages.select("page_id", "url", "html", _digests("html").alias("digest"))
+    archives = text_partitions(pages.sparkSession, pages, "html", ARCHIVE_BYTES)
+    rows = pages.select("page_id", "url", "html", _digests("html").alias("digest")).repartition(archives, "digest")
     newest = rows.where(F.coalesce(F.octet_length("html"), F.lit(0)) >= smallest_revisit).groupBy("digest").agg(F.count("*").alias("n"), F.max("page_id").alias("newest")).where("n > 1").drop("n")
     refers = F.when(~F.col("newest").eqNullSafe(F.col("page_id")), F.col("newest"))
     records = rows.join(newest, "digest", "left").withColumn("refers_to", refers)
     records = records.select("page_id", "url", "digest", "refers_to", F.octet_length("html").alias("size"), F.when(F.col("refers_to").isNull(), F.col("html")).alias("html"))
     frames = records.mapInArrow(partial(_frames, dictionary=dictionary, date=date), "frame binary")
-    frames.select(F.col("frame").cast("string")).write.option("lineSep", _EMPTY_FRAME).text(path)
+    # One file per task, whatever the session says: only its first frame holds the dictionary.
+    frames.select(F.col("frame").cast("string")).write.option("lineSep", _EMPTY_FRAME).option("maxRecordsPerFile", 0).text(path)
 
 
 def _frames(batches: Iterator[pa.RecordBatch], dictionary: bytes, date: str) -> Iterator[pa.RecordBatch]:
@@ -107,7 +115,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     gives it; `payload` is null for them. A record whose version line, headers,
     lengths or payload digest don't hold has an `error`; after a broken frame the
     rest of that archive can't be read, which is an error row as well. Each archive
-    is held by one task, so archives should stay well below an executor's memory.
+    is held by one task, so archives should stay well below an executor's memory;
+    `write_archives` sees to that. The payload of an HTTP record is its body, that
+    of any other record the whole block.
     """
     files = spark.read.format("binaryFile").load(path)
     return files.select("content").mapInArrow(_records, RECORD_SCHEMA)
@@ -169,7 +179,8 @@ def parse_record(record: bytes) -> dict:
         return out | {"error": f"missing header: {missing[0]}"}
     if not length.isdecimal() or len(rest) != int(length) + len(_END) or not rest.endswith(_END):
         return out | {"error": f"content-length is {length}, the block has {max(0, len(rest) - len(_END))} bytes"}
-    http, _, payload = rest[:-len(_END)].partition(_END)
+    block = rest[:-len(_END)]
+    http, _, payload = block.partition(_END) if headers.get("content-type", "").lower().startswith("application/http") else (b"", b"", block)
     sizes = [line.partition(b":")[2].strip() for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")]
     digest = headers.get("warc-payload-digest", "").removeprefix("sha1:")
     if out["record_type"] == "revisit":
