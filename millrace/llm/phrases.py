@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from millrace.llm.checkpoints import new_folder
 from millrace.llm.words import find_words, hash_spans, mix, slices, window_hashes
 
-#: Bits of the filter that holds the proposed phrases: 16 MB.
-FILTER_BITS = 1 << 27
+#: Bits of the filter that holds the proposed phrases: 8 MB.
+FILTER_BITS = 1 << 26
+#: Bytes of text whose phrases are counted at once.
+TEXT_BYTES = 1 << 20
 #: Phrases written out at once.
 BLOCK_PHRASES = 1 << 15
 #: Bytes that end a piece of text, and those that words consist of.
@@ -91,7 +93,7 @@ def _count(batches: Iterator[pa.RecordBatch], max_words: int, known: np.ndarray
         langs = batch.column(0).dictionary_encode()
         names = langs.dictionary.to_pylist()
         salts = hash_spans(*_spans([n.encode() for n in names]))
-        for begin, end in slices(batch.column(1)):
+        for begin, end in slices(batch.column(1), TEXT_BYTES):
             words = find_words(batch.column(1)[begin:end], WORD_BYTES)
             if not len(words.start):
                 continue
