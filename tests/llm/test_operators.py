@@ -198,6 +198,58 @@ def test_broken_records_are_reported():
     assert isinstance(list(warc.read_frames(memoryview(b"\x28\xb5\x2f\xfdjunk")))[-1], Exception)
 
 
+def test_archives_keep_all_records_whatever_the_session_says(spark, scratch):
+    """A session that limits records per file must not leave archives without their dictionary."""
+    rows = [(i, f"u{i}", " ".join(prose(i, 60))) for i in range(300)]
+    path = os.path.join(scratch, "archives")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 100)
+    try:
+        warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path, "2024-01-01T00:00:00Z")
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    got = {r.record_id: (r.error, bytes(r.payload).decode()) for r in warc.read_archives(spark, path).collect()}
+    assert got == {f"<urn:page:{i}>": (None, html) for i, _, html in rows}
+
+
+def test_only_http_records_have_http_headers():
+    head = "WARC/1.1\r\nWARC-Type: {}\r\nWARC-Record-ID: <a:b>\r\nWARC-Date: x\r\nContent-Type: {}\r\nContent-Length: {}\r\n\r\n"
+    block = b"Server: a\r\n\r\nbody"
+    record = lambda kind, content: warc.parse_record(head.format(kind, content, len(block)).encode() + block + b"\r\n\r\n")
+    assert record("resource", "text/plain")["payload"] == block
+    assert record("response", "application/http; msgtype=response")["payload"] == b"body"
+
+
+def test_quality_scores_don_t_depend_on_other_rows(texts):
+    draw = random.Random(9)
+    model = quality_rules.QualityModel(quality_rules.np.random.RandomState(1).normal(size=(4, 1 << quality_rules.TABLE_BITS)), 1.0)
+
+    def scores(some):
+        words = find_words(pa.array(some, pa.string()))
+        return model.score(words, quality_rules.hash_spans(words.data, words.start, words.end)).tolist()
+
+    some = [t for t in texts if len(t or "") < 10_000]
+    alone = {t: scores([t])[0] for t in some}
+    for _ in range(3):
+        draw.shuffle(some)
+        assert scores(some) == pytest.approx([alone[t] for t in some], abs=1e-12)
+
+
+@pytest.mark.parametrize("harmless,toxic,space", [("привет", "природа", " "), ("καλημέρα", "κακός", " "), ("天气", "天才", ""), ("ไทยดี", "ไทยร้าย", "")])
+def test_toxic_words_are_told_from_those_with_the_same_start(spark, harmless, toxic, space):
+    """The words stand in for toxic ones: all of these texts are made up."""
+    draw, letters = random.Random(6), {" ": "бвгдежз", "": "山水火木金土日月"}[space]
+    word = lambda: "".join(draw.choices(letters, k=3))
+    rows = []
+    for i in range(600):
+        words = [word() for _ in range(30)]
+        words[10:13] = [toxic if i % 4 == 0 else harmless] * 3
+        rows.append((i, space.join(words), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity_model(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    held = docs.where(labelled.held_out("doc_id")).select("toxic", toxicity.toxicity(model, "text")["score"].alias("score")).collect()
+    assert sum((r.score >= 0.5) == (r.toxic == 1) for r in held) >= 0.97 * len(held)
+
+
 def test_main_text_of_a_page():
     page = """<html><head><title>T</title><script>"</p>"</script></head><body><header>Site</header><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies. Accept all of them now, please.</div><article><header><h1>A &amp; B</h1></header>
