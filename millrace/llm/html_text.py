@@ -23,9 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: What a tag holds besides its name; quotes only count where a value begins.
+_ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+"
 _TOKEN = re.compile(
-    r"<!--(?:>|->|.*?(?:--!?>|\Z))|<(script|style|noscript|template|title|textarea|svg|select|iframe|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|([^<]+|<)",
+    r"<!--(?:>|->|.*?(?:--!?>|\Z))|<(script|style|noscript|template|title|textarea|svg|select|iframe|object)\b" + _ATTRIBUTES + r">.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][\w:-]*)(" + _ATTRIBUTES + r")(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|([^<]+|<)",
     re.S | re.I,
 )
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -33,25 +35,47 @@ _EMPTY = set("area base br col embed hr img input link meta param source track w
 #: Start tags that end an open element of the same kind.
 _SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _ENDS_PARAGRAPH = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol pre section table ul".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _BOILERPLATE_TAGS = set("nav header footer aside form dialog menu button".split())
 _NAMES = re.compile(
     r"(?<![a-z])(ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|sidebar|footer|header|masthead|breadcrumbs?|comments?|replies|disqus|cookies?|consent|gdpr"
     r"|notice|alert|popup|modal|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|widget|pagination|pager|copyright|legal|toolbar|skip)(?![a-z])",
     re.I,
 )
+#: Words that say where an element is or what it is made of, not what it is about.
+_LAYOUT = re.compile(
+    r"(?:top|bottom|left|right|main|site|page|post|article|box|bar|area|block|section|list|links?|buttons?|icons?|items?|posts|wrap(?:per)?|container|inner|outer|slot|unit|form|text|title|\d+)\Z",
+    re.I,
+)
 #: Sections of readers' comments, which can hold more text than the article.
 _COMMENTS = re.compile(r"(?<![\w-])(comments?|replies|disqus)(?![a-z])", re.I)
 _ATTRIBUTE = re.compile(r"(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
 #: The classifier: what a block's features add to its score; above 0 speaks for content.
-IN_ARTICLE, IN_BOILERPLATE, LINKED_SHARE, PER_WORD, MOST_FOR_WORDS, SENTENCE, BIAS = 6.0, -12.0, -5.0, 0.12, 4.0, 1.0, -1.5
+IN_ARTICLE, IN_BOILERPLATE, LINKED_SHARE, PER_WORD, MOST_FOR_WORDS, SENTENCE, HEADING, BIAS = 6.0, -12.0, -5.0, 0.12, 4.0, 1.0, 1.5, -1.5
+#: Links weigh less in an article, which may list its sources.
+LINKED_IN_ARTICLE = -4.0
 #: Strength of the ties between neighbours at DOM distance 0.
 TIE = 1.5
 #: A wrapper without an article holds the main text if it has this many times the text outside marked elements.
 MOST_OF_PAGE = 3
 
 
+def _looks_like_boilerplate(names: str, inside_article: bool) -> bool:
+    """Whether classes or ids name boilerplate; inside an article only if one does so with all its words, unlike `social-history`."""
+    if not _NAMES.search(names):
+        return False
+    if not inside_article:
+        return True
+    for name in re.split(r"[\s\"']+", names):
+        words = [w for w in re.split(r"[^a-zA-Z0-9]+|(?<=[a-z])(?=[A-Z])", name) if w]
+        named = [bool(_NAMES.fullmatch(w)) for w in words]
+        if any(named) and all(n or _LAYOUT.match(w) for n, w in zip(named, words, strict=True)):
+            return True
+    return False
+
+
 @dataclass(frozen=True)
 class _Mark:
     """An element that looks like boilerplate; `wrapper` if it could as well be around the main text, by its tag."""
@@ -79,6 +103,7 @@ class Block:
     articles: tuple[int, ...]
     marks: tuple[_Mark, ...] = field(repr=False)
     linked: float
+    heading: bool = False
 
     @property
     def article(self) -> bool:
@@ -97,7 +122,8 @@ class Block:
     def score(self) -> float:
         words = self.text.count(" ") + 1
         return (
-            BIAS + IN_ARTICLE * self.article + IN_BOILERPLATE * self.boilerplate + LINKED_SHARE * self.linked
+            BIAS + IN_ARTICLE * self.article + IN_BOILERPLATE * self.boilerplate
+            + (LINKED_IN_ARTICLE if self.article else LINKED_SHARE) * self.linked + HEADING * self.heading
             + min(MOST_FOR_WORDS, PER_WORD * words) + SENTENCE * self.text.endswith((".", "!", "?", "…", ":", "。", "\"", "”"))
         )
 
@@ -111,7 +137,7 @@ def text_blocks(page: str) -> Iterator[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text and not stack[-1].hidden:
-            yield Block(text, tuple(e.number for e in stack), stack[-1].articles, stack[-1].marks, min(1.0, linked / len(text)))
+            yield Block(text, tuple(e.number for e in stack), stack[-1].articles, stack[-1].marks, min(1.0, linked / len(text)), stack[-1].tag in _HEADINGS)
         parts.clear()
         linked = 0
 
@@ -144,7 +170,7 @@ def text_blocks(page: str) -> Iterator[Block]:
             articles = (*above.articles, number) if tag in ("article", "main") or "articleBody" in attributes else above.articles
             # An article's own header holds its title.
             outside = tag in _BOILERPLATE_TAGS and not (tag == "header" and above.articles)
-            marked = tag not in ("html", "body", "article", "main") and bool(_NAMES.search(names))
+            marked = tag not in ("html", "body", "article", "main") and _looks_like_boilerplate(names, bool(above.articles))
             mark = (_Mark(number, not outside or tag == "form", marked and bool(_COMMENTS.search(names.replace('"', " ").replace("'", " ")))),) if outside or marked else ()
             stack.append(_Element(tag, number, articles, above.marks + mark, above.hidden or bool(_HIDDEN.search(attributes))))
     yield from finish()
@@ -171,16 +197,24 @@ def lift_marks_around_main_text(blocks: list[Block]) -> None:
         main = max(held, key=lambda number: held[number])
         if held[main] > sum(b.plain for b in blocks if not b.marks and main not in b.articles):
             lifted.update(around[main])
+    # Blocks wait at their outermost mark; when it is lifted, they move to the next or outside.
+    waiting: dict[_Mark, list[tuple[float, list[_Mark]]]] = {}
+    outside = 0.0
+    for b in blocks:
+        left = [m for m in b.marks if m not in lifted]
+        if left:
+            waiting.setdefault(left[0], []).append((b.plain, left))
+        else:
+            outside += b.plain
     for mark in sorted({m for b in blocks for m in b.marks if m.wrapper and not m.comments} - lifted, key=lambda m: m.number):
-        inside = outside = 0.0
-        for b in blocks:
-            left = [m for m in b.marks if m not in lifted]
-            if not left:
-                outside += b.plain
-            elif left[0] == mark and all(m.wrapper and not m.comments for m in left):
-                inside += b.plain
-        if inside > MOST_OF_PAGE * outside:
+        held_here = waiting.get(mark, [])
+        if sum(plain for plain, left in held_here if all(m.wrapper and not m.comments for m in left)) > MOST_OF_PAGE * outside:
             lifted.add(mark)
+            for plain, (_, *left) in held_here:
+                if left:
+                    waiting.setdefault(left[0], []).append((plain, left))
+                else:
+                    outside += plain
     for b in blocks if lifted else ():
         b.marks = tuple(m for m in b.marks if m not in lifted)
 
@@ -212,36 +246,44 @@ def main_text(page: str | None) -> str:
 def minimum_cut(scores: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes stay with the source, to which positive scores bind them; negative ones bind to the sink.
 
-    Flow is sent along shortest paths that still have room, until there is none;
-    what the source then reaches is its side. Without any tie worth its price, a
-    node follows the sign of its score.
+    Each node with a positive score sends flow to the nearest ones that still have
+    room for it. What a node with flow left can reach, but not leave, is on the
+    source's side for good. So the search stays near each node, however long the
+    page. Without any tie worth its price, a node follows the sign of its score.
     """
-    source, sink = len(scores), len(scores) + 1
-    room: list[dict[int, float]] = [{} for _ in range(len(scores) + 2)]
-    for i, score in enumerate(scores):
-        a, b = (source, i) if score > 0 else (i, sink)
-        room[a][b], room[b][a] = abs(score), 0.0
+    gives, takes = [max(0.0, s) for s in scores], [max(0.0, -s) for s in scores]
+    room: list[dict[int, float]] = [{} for _ in scores]
     for a, b, weight in ties:
         room[a][b] = room[a].get(b, 0.0) + weight
         room[b][a] = room[b].get(a, 0.0) + weight
-    while True:
-        came, queue = {source: source}, deque([source])
-        while queue and sink not in came:
-            a = queue.popleft()
-            for b, left in room[a].items():
-                if left > 1e-9 and b not in came:
-                    came[b] = a
-                    queue.append(b)
-        if sink not in came:
-            return [i in came for i in range(len(scores))]
-        path, b = [], sink
-        while b != source:
-            path.append((came[b], b))
-            b = came[b]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+    kept = [False] * len(scores)
+    for start in range(len(scores)):
+        while gives[start] > 1e-9 and not kept[start]:
+            came, queue, end = {start: start}, deque([start]), None
+            while queue and end is None:
+                a = queue.popleft()
+                if takes[a] > 1e-9:
+                    end = a
+                    break
+                for b, left in room[a].items():
+                    if left > 1e-9 and b not in came and not kept[b]:
+                        came[b] = a
+                        queue.append(b)
+            if end is None:
+                for a in came:
+                    kept[a] = True
+                break
+            path, b = [], end
+            while b != start:
+                path.append((came[b], b))
+                b = came[b]
+            flow = min([gives[start], takes[end], *(room[a][b] for a, b in path)])
+            gives[start] -= flow
+            takes[end] -= flow
+            for a, b in path:
+                room[a][b] -= flow
+                room[b][a] += flow
+    return kept
 
 
 def page_text(page: Column | str) -> Column:

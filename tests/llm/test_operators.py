@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -276,6 +277,34 @@ def test_main_text_inside_elements_that_look_like_boilerplate():
         assert html_text.main_text(f"<body>{nav}{body}<footer>&copy; us</footer>") == text
 
 
+def test_article_text_that_looks_like_boilerplate():
+    first, last = "The first part of the story, long enough to count.", "The last part of the story, about as long."
+    for inside, text in (
+        ("<p class='legal-analysis'>What the law says about it, in some detail.</p>", "What the law says about it, in some detail."),
+        ("<div class='socialHistory'><p>Who lived here and when.</p></div>", "Who lived here and when."),
+        ("<h2>Sources</h2><ul><li><a href=/a>A first source</a><li><a href=/b>Another one</a></ul>", "Sources\nA first source\nAnother one"),
+        ("<p title=it's>Here an apostrophe stands in a bare value.</p><p>It's closed by nothing.</p>", "Here an apostrophe stands in a bare value.\nIt's closed by nothing."),
+        ("<p title='a > b'>A quoted bracket.</p>", "A quoted bracket."),
+        ("<div class='share-buttons'><p>Tell your friends about this story.</p></div><div class='ad slot-3'>Buy this now.</div>", ""),
+    ):
+        page = f"<body><nav><a href=/>Home</a></nav><article><p>{first}</p>{inside}<p>{last}</p></article><footer>&copy; us</footer>"
+        assert html_text.main_text(page) == "\n".join(x for x in (first, text, last) if x)
+
+
+def test_short_pages_without_an_article():
+    page = "<body><nav><a href=/>Home</a><a href=/b>Shop</a></nav><h1>Opening hours</h1><p>Monday to Friday, nine to five.</p><footer>&copy; us</footer>"
+    assert html_text.main_text(page) == "Opening hours\nMonday to Friday, nine to five."
+
+
+def test_very_long_pages_take_time_in_proportion():
+    draw = random.Random(1)
+    part = lambda i: draw.choice([f"<div><p>Some words of part {i}.</p></div>", "<div><span>a b c d e f g h i j k</span></div>", f"<div class='ad'>Buy {i}</div>", "<div><a href=/>More</a></div>"])
+    page = "<body>" + "".join(map(part, range(50_000)))
+    began = time.process_time()
+    assert html_text.main_text(page).count("\n") > 5_000
+    assert time.process_time() - began < 30
+
+
 def test_minimum_cut_equals_trying_all_labellings():
     draw = random.Random(4)
     for _ in range(60):
