@@ -4,6 +4,8 @@ A page's text blocks are scored by a small linear classifier. Blocks of one DOM
 parent with the same markings form a node. A node's score is its capacity to the
 content or the boilerplate terminal; nodes that follow each other, and nodes of
 the same parent, are tied by edges that weaken with their distance in the DOM.
+No edge leads into or out of elements that look like boilerplate: such an element
+says nothing about the text beside it.
 The minimum cut gives the labelling that disagrees least with both.
 
 Elements that look like boilerplate mark all they hold, but for those around the
@@ -193,20 +195,27 @@ def lift_marks_around_main_text(blocks: list[Block]) -> None:
             if len(outer) == len(b.marks) and not any(m.comments for m in outer):
                 held[number] = held.get(number, 0.0) + b.plain
     lifted: set[_Mark] = set()
-    if held:
-        main = max(held, key=lambda number: held[number])
-        if held[main] > sum(b.plain for b in blocks if not b.marks and main not in b.articles):
-            lifted.update(around[main])
+    main = max(held, key=lambda number: held[number], default=None)
+    if main is not None and held[main] > sum(b.plain for b in blocks if not b.marks and main not in b.articles):
+        lifted.update(around[main])
+    else:
+        lifted = _wrappers_of_main_text(blocks)
+    for b in blocks if lifted else ():
+        b.marks = tuple(m for m in b.marks if m not in lifted)
+
+
+def _wrappers_of_main_text(blocks: list[Block]) -> set[_Mark]:
+    """The marked elements, from the outermost on, that hold most of a page's text."""
+    lifted: set[_Mark] = set()
     # Blocks wait at their outermost mark; when it is lifted, they move to the next or outside.
     waiting: dict[_Mark, list[tuple[float, list[_Mark]]]] = {}
     outside = 0.0
     for b in blocks:
-        left = [m for m in b.marks if m not in lifted]
-        if left:
-            waiting.setdefault(left[0], []).append((b.plain, left))
+        if b.marks:
+            waiting.setdefault(b.marks[0], []).append((b.plain, list(b.marks)))
         else:
             outside += b.plain
-    for mark in sorted({m for b in blocks for m in b.marks if m.wrapper and not m.comments} - lifted, key=lambda m: m.number):
+    for mark in sorted({m for b in blocks for m in b.marks if m.wrapper and not m.comments}, key=lambda m: m.number):
         held_here = waiting.get(mark, [])
         if sum(plain for plain, left in held_here if all(m.wrapper and not m.comments for m in left)) > MOST_OF_PAGE * outside:
             lifted.add(mark)
@@ -215,8 +224,7 @@ def lift_marks_around_main_text(blocks: list[Block]) -> None:
                     waiting.setdefault(left[0], []).append((plain, left))
                 else:
                     outside += plain
-    for b in blocks if lifted else ():
-        b.marks = tuple(m for m in b.marks if m not in lifted)
+    return lifted
 
 
 def main_text(page: str | None) -> str:
@@ -233,12 +241,14 @@ def main_text(page: str | None) -> str:
     scores = [sum(b.score for b in node) for node in nodes]
     ties, latest = [], {}
     for i, node in enumerate(nodes):
-        parent = node[0].path[:-1]
-        for j in {i - 1, latest.get(parent, i - 1)} - {-1}:
+        kind = (node[0].path[:-1], node[0].boilerplate)
+        for j in {i - 1, latest.get(kind, i - 1)} - {-1}:
+            if nodes[j][0].boilerplate != node[0].boilerplate:
+                continue
             a, b = nodes[j][0].path, node[0].path
             same = next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
             ties.append((j, i, TIE / (1 + len(a) + len(b) - 2 * same)))
-        latest[parent] = i
+        latest[kind] = i
     content = minimum_cut(scores, ties)
     return "\n".join(b.text for node, keep in zip(nodes, content, strict=True) if keep for b in node)
 

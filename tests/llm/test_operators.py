@@ -298,7 +298,7 @@ def test_short_pages_without_an_article():
 
 def test_very_long_pages_take_time_in_proportion():
     draw = random.Random(1)
-    part = lambda i: draw.choice([f"<div><p>Some words of part {i}.</p></div>", "<div><span>a b c d e f g h i j k</span></div>", f"<div class='ad'>Buy {i}</div>", "<div><a href=/>More</a></div>"])
+    part = lambda i: draw.choice([f"<div><p>Some more words to tell what part {i} of this page is about.</p></div>", "<div><span>a b c d e f g h i j k</span></div>", f"<div class='ad'>Buy {i}</div>", "<div><a href=/>More</a></div>"])
     page = "<body>" + "".join(map(part, range(50_000)))
     began = time.process_time()
     assert html_text.main_text(page).count("\n") > 5_000
