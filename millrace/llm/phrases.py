@@ -5,11 +5,14 @@ last. A sample of the texts proposes phrases. One pass over all texts then count
 the proposals exactly, and with them their negative border: each phrase that was
 not proposed though both its parts were. Every border phrase that turns out to be
 frequent is a gap in the proposals, so they are extended by it and another pass
-counts what that adds to the border, until nothing new is frequent. What the
+counts it and what it adds to the border, until nothing new is frequent. What the
 sample misses costs time, never a phrase.
 
-The proposals reach the tasks as a filter of fixed size. Phrases that it lets
-through by mistake are counted as well, and exactly, so they change no result.
+Most of the border is rare, so it is counted by 64-bit hash, without its text. Two
+phrases with one hash can only look more frequent than they are: the next pass
+counts them apart. The proposals reach the tasks as a filter of fixed size.
+Phrases that it lets through by mistake are counted as proposals, which changes no
+result.
 """
 
 from __future__ import annotations
@@ -49,29 +52,29 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, text: str = "text", l
     """
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     part = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(sample * (1 << 20)))
-    proposed = _counted(part, max_words).where(F.col("count") >= max(2, int(min_count * sample)))
-    known, before, passes = _filter_of(proposed, max_words), None, []
+    known, before, passes = _filter_of(_counted(part, max_words).where(F.col("count") >= max(2, int(min_count * sample)))), None, []
     while True:
         path = new_folder(spark, "phrases")
-        counts = _counted(texts, max_words, known, before).where((F.col("count") >= min_count) | (F.col("words") == 0))
+        counts = _counted(texts, max_words, known, before).where((F.col("count") >= min_count) | (F.col("phrase") == ""))
         counts.write.parquet(path)
         passes.append(path)
-        found = _filter_of(spark.read.schema(counts.schema).parquet(path), max_words)
-        if not (found & ~known).any():
-            return spark.read.schema(counts.schema).parquet(*passes).drop("code")
-        before, known = known, known | found
+        gaps = _filter_of(spark.read.schema(counts.schema).parquet(path).where("phrase IS NULL"))
+        if not gaps.any():
+            words = F.when(F.col("phrase") == "", 0).otherwise(F.length("phrase") - F.length(F.replace("phrase", F.lit(" "))) + 1)
+            return spark.read.schema(counts.schema).parquet(*passes).where("phrase IS NOT NULL").select("lang", "phrase", words.alias("words"), "count")
+        before, known = known, known | gaps
 
 
 def _counted(texts: DataFrame, max_words: int, known: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
+    """Counts of phrases; those counted by hash have no `lang` and no `phrase`."""
     parts = texts.mapInArrow(partial(_count, max_words=max_words, known=known, before=before), _COUNTS)
-    counts = parts.groupBy("lang", "phrase").agg(F.min("code").alias("code"), F.sum("count").alias("count"))
-    return counts.withColumn("words", F.when(F.col("phrase") == "", 0).otherwise(F.length("phrase") - F.length(F.replace("phrase", F.lit(" "))) + 1))
+    return parts.groupBy("lang", "phrase", "code").agg(F.sum("count").alias("count"))
 
 
-def _filter_of(phrases: DataFrame, max_words: int) -> np.ndarray:
-    """A bit for the code of each phrase that can be part of a longer one."""
+def _filter_of(phrases: DataFrame) -> np.ndarray:
+    """A bit for the code of each phrase."""
     place = F.expr(f"(code & {FILTER_BITS - 1}) + 1")
-    placed = phrases.where(F.col("words").between(1, max_words - 1)).select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+    placed = phrases.where("phrase IS NULL").select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
     found = np.zeros((FILTER_BITS >> 15, 4096), np.uint8)
     for row in placed.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
         found[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
@@ -84,10 +87,11 @@ def _among(codes: np.ndarray, bits: np.ndarray) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch], max_words: int, known: np.ndarray | None, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases of each slice of text; there 64-bit hashes tell them apart, elsewhere their text does.
+    """Counts of the phrases of each slice of text.
 
-    Without `known` all phrases count. With `before`, those are left out that an
-    earlier pass with that filter has counted.
+    Phrases that `known` holds come with their text; others, if it holds both their
+    parts, with their hash only. Without `known` all phrases count, by hash. What an
+    earlier pass with the filter `before` has counted is left out.
     """
     for batch in batches:
         langs = batch.column(0).dictionary_encode()
@@ -101,34 +105,41 @@ def _count(batches: Iterator[pa.RecordBatch], max_words: int, known: np.ndarray
             lang = langs.indices[begin:end].to_numpy(zero_copy_only=False)[text]
             codes = mix(hash_spans(data, words.start, words.end) ^ salts[lang])
             piece = np.cumsum(PIECE_ENDS[data])[words.start] + text
-            if before is None:
+            if known is not None and before is None:
                 totals = np.bincount(lang, minlength=len(names))
                 some = np.flatnonzero(totals)
-                yield _rows([names[i] for i in some], pa.array([""] * len(some)), np.zeros(len(some), np.uint64), totals[some])
-            shorter = None
-            for size in range(1, max_words + 1):
-                if len(codes) < size:
-                    break
+                yield _rows(pa.array([names[i] for i in some]), pa.array([""] * len(some)), np.zeros(len(some), np.uint64), totals[some])
+            shorter = shorter_before = None
+            for size in range(1, min(max_words, len(codes)) + 1):
                 found = window_hashes(codes, size)
                 chosen = piece[:len(piece) - size + 1] == piece[size - 1:]
-                if size > 1 and known is not None:
-                    part = _among(shorter, known)
-                    chosen &= part[:-1] & part[1:]
+                named = np.zeros(len(found), bool)
+                if known is not None:
+                    inside = _among(found, known)
+                    if size > 1:
+                        chosen &= shorter[:-1] & shorter[1:]
+                    named, shorter = chosen & inside, inside
+                    chosen &= ~inside
                 if before is not None:
-                    part = _among(shorter, before) if size > 1 else None
-                    chosen &= ~(part[:-1] & part[1:]) if size > 1 else False
-                shorter, chosen = found, np.flatnonzero(chosen)
-                if len(chosen):
-                    distinct, first, counts = np.unique(found[chosen], return_index=True, return_counts=True)
-                    for at in range(0, len(first), BLOCK_PHRASES):
-                        some = slice(at, at + BLOCK_PHRASES)
-                        begins = chosen[first[some]]
-                        phrases = _joined(data, words.start, words.end, begins, size)
-                        yield _rows(pa.DictionaryArray.from_arrays(pa.array(lang[begins]), langs.dictionary).cast(pa.string()), phrases, distinct[some], counts[some])
-
-
-def _rows(langs, phrases: pa.Array, codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array(langs) if isinstance(langs, list) else langs, phrases, pa.array(codes.view(np.int64)), pa.array(counts.astype(np.int64))]
+                    inside = _among(found, before)
+                    counted = shorter_before[:-1] & shorter_before[1:] if size > 1 else np.ones(len(found), bool)
+                    named &= ~(counted & inside)
+                    chosen &= ~counted
+                    shorter_before = inside
+                distinct, counts = np.unique(found[chosen], return_counts=True)
+                if len(distinct):
+                    yield _rows(pa.nulls(len(distinct), pa.string()), pa.nulls(len(distinct), pa.string()), distinct, counts)
+                named = np.flatnonzero(named)
+                distinct, first, counts = np.unique(found[named], return_index=True, return_counts=True)
+                for at in range(0, len(first), BLOCK_PHRASES):
+                    some = slice(at, at + BLOCK_PHRASES)
+                    begins = named[first[some]]
+                    phrases = _joined(data, words.start, words.end, begins, size)
+                    yield _rows(pa.DictionaryArray.from_arrays(pa.array(lang[begins]), langs.dictionary).cast(pa.string()), phrases, distinct[some], counts[some])
+
+
+def _rows(langs: pa.Array, phrases: pa.Array, codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    columns = [langs, phrases, pa.array(codes.view(np.int64)), pa.array(counts.astype(np.int64))]
     return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "code", "count"])
 
 
