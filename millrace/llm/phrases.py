@@ -26,12 +26,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.checkpoints import new_folder
+from millrace.llm.columns import small_batches
 from millrace.llm.words import find_words, hash_spans, mix, slices, window_hashes
 
 #: Bits of the filter that holds the proposed phrases: 8 MB.
 FILTER_BITS = 1 << 26
 #: Bytes of text whose phrases are counted at once.
 TEXT_BYTES = 1 << 20
+#: Texts passed to Python at once.
+BATCH_TEXTS = 1000
 #: Phrases written out at once.
 BLOCK_PHRASES = 1 << 15
 #: Bytes that end a piece of text, and those that words consist of.
@@ -52,17 +55,19 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, text: str = "text", l
     """
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     part = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(sample * (1 << 20)))
-    known, before, passes = _filter_of(_counted(part, max_words).where(F.col("count") >= max(2, int(min_count * sample)))), None, []
-    while True:
-        path = new_folder(spark, "phrases")
-        counts = _counted(texts, max_words, known, before).where((F.col("count") >= min_count) | (F.col("phrase") == ""))
-        counts.write.parquet(path)
-        passes.append(path)
-        gaps = _filter_of(spark.read.schema(counts.schema).parquet(path).where("phrase IS NULL"))
-        if not gaps.any():
-            words = F.when(F.col("phrase") == "", 0).otherwise(F.length("phrase") - F.length(F.replace("phrase", F.lit(" "))) + 1)
-            return spark.read.schema(counts.schema).parquet(*passes).where("phrase IS NOT NULL").select("lang", "phrase", words.alias("words"), "count")
-        before, known = known, known | gaps
+    with small_batches(spark, BATCH_TEXTS):
+        known, before, passes = _filter_of(_counted(part, max_words).where(F.col("count") >= max(2, int(min_count * sample)))), None, []
+        while True:
+            path = new_folder(spark, "phrases")
+            counts = _counted(texts, max_words, known, before).where((F.col("count") >= min_count) | (F.col("phrase") == ""))
+            counts.write.parquet(path)
+            passes.append(path)
+            gaps = _filter_of(spark.read.schema(counts.schema).parquet(path).where("phrase IS NULL"))
+            if not gaps.any():
+                break
+            before, known = known, known | gaps
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.length("phrase") - F.length(F.replace("phrase", F.lit(" "))) + 1)
+    return spark.read.schema(counts.schema).parquet(*passes).where("phrase IS NOT NULL").select("lang", "phrase", words.alias("words"), "count")
 
 
 def _counted(texts: DataFrame, max_words: int, known: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
