@@ -62,8 +62,9 @@ def _exported(spark: SparkSession, lines: DataFrame, name: str, order: list[str]
 
 def _written(spark: SparkSession, report: DataFrame, name: str, order: list, line: Column) -> DataFrame:
     """The report, after it was written as text lines in order to a new folder below the checkpoint folder."""
+    path = _fresh_state(spark, name)
     report = report.checkpoint()
-    write_lines(report.withColumn("_line", line), _fresh_state(spark, name), order, "_line")
+    write_lines(report.withColumn("_line", line), path, order, "_line")
     return report
 
 
@@ -403,6 +404,14 @@ def exact_median_temperature_by_country(spark, tables_dir):
     return temperatures.exact_median_temperature_by_country(_weather(spark, tables_dir))
 
 
+def neighbour_temperature_check(spark, tables_dir):
+    return temperatures.neighbour_temperature_check(_weather(spark, tables_dir))
+
+
+def station_moves(spark, tables_dir):
+    return temperatures.station_moves(_weather(spark, tables_dir))
+
+
 def validate_report_requests(spark, tables_dir):
     return requests.validate_report_requests(_requests(spark, tables_dir))
 

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.session import checkpoint_root
+
 #: Ranges that each pass cuts a group's candidates into.
 RANGES = 1024
 #: Parts that a group's values are dealt to in each pass.
@@ -25,6 +27,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     falls into, until its ends meet. A task sees counts of ranges, never all values
     of a group.
     """
+    checkpoint_root(rows.sparkSession)
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v")).agg(F.count("*").alias("_n"))
     counts = counts.withColumn("_salt", F.pmod(F.xxhash64("_v"), F.lit(SALTS)).cast("int")).checkpoint()
     totals = counts.groupBy(*keys).agg(F.sum("_n").alias("count"), F.min("_v").alias("_low"), F.max("_v").alias("_high"))

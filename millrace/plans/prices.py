@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.ranking import argmax_by
 from millrace.operators.timelines import as_of, block_edges
+from millrace.session import checkpoint_root
 from millrace.sources.prices import valid_prices
 from millrace.sources.sales import priced_rows
 
@@ -78,6 +79,7 @@ def price_periods(points: DataFrame) -> DataFrame:
     A period lasts until a different price lands; `valid_to` is null for the price
     that still holds. Points that repeat the price in force start no new period.
     """
+    checkpoint_root(points.sparkSession)
     time = F.unix_micros("received_at")
     edges = block_edges(points, time)
     points = points.withColumn("_time", time)

@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import ISO_DATE, decade, iso_month, year_int
-from millrace.functions.geo import signed_degrees
+from millrace.functions.geo import signed_coordinate, signed_degrees
 from millrace.functions.numbers import EXACT_TYPE, exact_of, exact_ratio, number_text, parse_double
 from millrace.operators.aggregates import count_by, exact_mean, exact_sum, mean_by
+from millrace.operators.changes import level_changes
+from millrace.operators.neighbours import nearest_places
 from millrace.operators.ranking import argmax_by, clamp_n, top_n_distinct, top_n_distinct_by
 from millrace.operators.selection import exact_medians
+from millrace.session import checkpoint_root
 from millrace.sources.weather import temperature_rows, valid_readings
 
 # Survivor order among readings with an equal temperature.
@@ -344,3 +347,49 @@ def exact_median_temperature_by_country(feed: DataFrame) -> DataFrame:
     """Number of readings and true median temperature per country, for figures that get published."""
     medians = exact_medians(valid_readings(feed), ["country"], "temperature")
     return medians.select("country", F.col("count").alias("readings"), F.col("median").alias("median_temperature"))
+
+
+def neighbour_temperature_check(feed: DataFrame, count: int = 5) -> DataFrame:
+    """Each place's mean temperature beside that of its `count` nearest places, to find wrong coordinates and faulty series.
+
+    A place is a distinct pair of valid coordinates, whatever its city is called.
+    """
+    checkpoint_root(feed.sparkSession)
+    readings = valid_readings(feed).select(
+        signed_coordinate("latitude", "N", "S", 90).alias("latitude"), signed_coordinate("longitude", "E", "W", 180).alias("longitude"),
+        "temperature", "temperature_exact",
+    ).where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    places = readings.groupBy("latitude", "longitude").agg(
+        F.count(F.lit(1)).alias("readings"), exact_mean("temperature", "temperature_exact").alias("avg_temperature")
+    ).checkpoint()
+    near = nearest_places(places.drop("readings"), count)
+    means = near.groupBy("place.latitude", "place.longitude").agg(F.avg("neighbour.avg_temperature").alias("neighbour_temperature"))
+    rounded = lambda value: F.round(value, 6) + F.lit(0.0)
+    return places.join(means, ["latitude", "longitude"], "left").select(
+        "latitude", "longitude", "readings", rounded(F.col("avg_temperature")).alias("avg_temperature"),
+        rounded(F.col("neighbour_temperature")).alias("neighbour_temperature"),
+        rounded(F.col("avg_temperature") - F.col("neighbour_temperature")).alias("difference"),
+    )
+
+
+def station_moves(feed: DataFrame, penalty: float = 10.0, min_years: int = 5) -> DataFrame:
+    """The years in which a city's temperatures jump for good, as when its station moved, with the level before and after.
+
+    A year's value is the mean difference of its readings from the city's normal for
+    the month. The values are cut into runs of at least `min_years` so that squared
+    deviations from the runs' means plus `penalty` per cut are smallest. A series
+    holds one value per year, however many readings a city has.
+    """
+    if min_years < 1 or penalty < 0:
+        raise ValueError(f"min_years must be positive and penalty not negative, got {min_years} and {penalty}")
+    city = ["country", "city"]
+    monthly = _dated(feed).groupBy(*city, "month", "year").agg(exact_sum("temperature", "temperature_exact").alias("total"), F.count(F.lit(1)).alias("n"))
+    month = Window.partitionBy(*city, "month")
+    above = F.col("total") - F.col("n") * F.sum("total").over(month) / F.sum("n").over(month)
+    yearly = monthly.select(*city, "year", "n", above.alias("above")).groupBy(*city, "year").agg((F.sum("above") / F.sum("n")).alias("value"))
+    series = yearly.groupBy(*city).agg(F.sort_array(F.collect_list(F.struct(F.col("year").alias("at"), "value"))).alias("series"))
+    jumps = series.where(F.size("series") >= 2 * min_years).select(*city, F.explode(level_changes("series", penalty, min_years)).alias("jump"))
+    return jumps.select(
+        *city, F.col("jump.at").alias("year"),
+        *[(F.round(f"jump.{side}", 6) + F.lit(0.0)).alias(f"level_{side}") for side in ("before", "after")],
+    )
