@@ -2,22 +2,23 @@
 
 A phrase can be frequent only if it is so without its first word and without its
 last. A sample of the texts proposes phrases. One pass over all texts then counts
-the proposals exactly, and with them their negative border: each phrase that was
-not proposed though both its parts were. Every border phrase that turns out to be
+the proposals, and with them their negative border: each phrase that was not
+proposed though both its parts were. Every border phrase that turns out to be
 frequent is a gap in the proposals, so they are extended by it and another pass
-counts it and what it adds to the border, until nothing new is frequent. What the
+counts what that adds to the border, until nothing new is frequent. What the
 sample misses costs time, never a phrase.
 
-Most of the border is rare, so it is counted by 64-bit hash, without its text. Two
-phrases with one hash can only look more frequent than they are: the next pass
-counts them apart. The proposals reach the tasks as a filter of fixed size.
-Phrases that it lets through by mistake are counted as proposals, which changes no
-result.
+Most of what is counted is rare, so these passes count hashes. Phrases with one hash
+can only look more frequent than they are, so no frequent one is lost; a last pass
+counts those that look frequent by their text, exactly. Sets of phrases reach the
+tasks as filters of fixed size. What a filter lets through by mistake is counted as
+well, which changes no result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -29,8 +30,10 @@ from millrace.llm.checkpoints import new_folder
 from millrace.llm.columns import small_batches
 from millrace.llm.words import find_words, hash_spans, mix, slices, window_hashes
 
-#: Bits of the filter that holds the proposed phrases: 8 MB.
+#: Bits of a filter that holds phrases: 8 MB.
 FILTER_BITS = 1 << 26
+#: Bits of a hash that stands for a phrase; the fewer, the less is shuffled and the more phrases look frequent at first.
+CODE_BITS = 40
 #: Bytes of text whose phrases are counted at once.
 TEXT_BYTES = 1 << 20
 #: Texts passed to Python at once.
@@ -42,9 +45,6 @@ PIECE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 WORD_BYTES = ~PIECE_ENDS & ~np.isin(np.arange(256), list(b" \t"))
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
-_COUNTS = "lang string, phrase string, code long, count long"
-
-
 def frequent_phrases(spark: SparkSession, docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = 30, max_words: int = 4, sample: float = 1 / 16) -> DataFrame:
     """`lang`, `phrase`, `words` and `count` of every phrase of up to `max_words` words found at least `min_count` times in a language.
 
@@ -56,31 +56,32 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, text: str = "text", l
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     part = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(sample * (1 << 20)))
     with small_batches(spark, BATCH_TEXTS):
-        known, before, passes = _filter_of(_counted(part, max_words).where(F.col("count") >= max(2, int(min_count * sample)))), None, []
+        known, before, frequent = _often(part, max(2, int(min_count * sample)), max_words), None, _no_phrases()
         while True:
-            path = new_folder(spark, "phrases")
-            counts = _counted(texts, max_words, known, before).where((F.col("count") >= min_count) | (F.col("phrase") == ""))
-            counts.write.parquet(path)
-            passes.append(path)
-            gaps = _filter_of(spark.read.schema(counts.schema).parquet(path).where("phrase IS NULL"))
-            if not gaps.any():
+            found = _often(texts, min_count, max_words, known, before)
+            frequent |= found
+            if not (found & ~known).any():
                 break
-            before, known = known, known | gaps
+            before, known = known, known | found
+        path = new_folder(spark, "phrases")
+        named = texts.mapInArrow(partial(_count_texts, max_words=max_words, chosen=frequent), "lang string, phrase string, count long")
+        counts = named.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where((F.col("count") >= min_count) | (F.col("phrase") == ""))
+        counts.write.parquet(path)
     words = F.when(F.col("phrase") == "", 0).otherwise(F.length("phrase") - F.length(F.replace("phrase", F.lit(" "))) + 1)
-    return spark.read.schema(counts.schema).parquet(*passes).where("phrase IS NOT NULL").select("lang", "phrase", words.alias("words"), "count")
+    return spark.read.schema(counts.schema).parquet(path).select("lang", "phrase", words.alias("words"), "count")
 
 
-def _counted(texts: DataFrame, max_words: int, known: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
-    """Counts of phrases; those counted by hash have no `lang` and no `phrase`."""
-    parts = texts.mapInArrow(partial(_count, max_words=max_words, known=known, before=before), _COUNTS)
-    return parts.groupBy("lang", "phrase", "code").agg(F.sum("count").alias("count"))
+def _no_phrases() -> np.ndarray:
+    return np.zeros(FILTER_BITS >> 3, np.uint8)
 
 
-def _filter_of(phrases: DataFrame) -> np.ndarray:
-    """A bit for the code of each phrase."""
+def _often(texts: DataFrame, least: int, max_words: int, known: np.ndarray | None = None, before: np.ndarray | None = None) -> np.ndarray:
+    """A filter of the phrases that are counted at least so often."""
+    counts = texts.mapInArrow(partial(_count, max_words=max_words, known=known, before=before), "code long, count long")
+    often = counts.groupBy("code").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
     place = F.expr(f"(code & {FILTER_BITS - 1}) + 1")
-    placed = phrases.where("phrase IS NULL").select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
-    found = np.zeros((FILTER_BITS >> 15, 4096), np.uint8)
+    placed = often.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+    found = _no_phrases().reshape(-1, 4096)
     for row in placed.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
         found[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
     return found.ravel()
@@ -91,61 +92,71 @@ def _among(codes: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & np.uint8(1) == 1
 
 
-def _count(batches: Iterator[pa.RecordBatch], max_words: int, known: np.ndarray | None, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases of each slice of text.
+@dataclass
+class _Slice:
+    """Words of some texts: their bytes in lower case, where each begins and ends, its language, and hashes of the phrases of each size that begin with it."""
 
-    Phrases that `known` holds come with their text; others, if it holds both their
-    parts, with their hash only. Without `known` all phrases count, by hash. What an
-    earlier pass with the filter `before` has counted is left out.
-    """
+    names: pa.Array
+    data: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    lang: np.ndarray
+    piece: np.ndarray
+    codes: np.ndarray
+
+    def phrases(self, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each size the hashes, and which of the phrases lie within one piece."""
+        for size in range(1, min(max_words, len(self.codes)) + 1):
+            yield size, window_hashes(self.codes, size), self.piece[:len(self.piece) - size + 1] == self.piece[size - 1:]
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Slice]:
     for batch in batches:
         langs = batch.column(0).dictionary_encode()
-        names = langs.dictionary.to_pylist()
-        salts = hash_spans(*_spans([n.encode() for n in names]))
+        salts = hash_spans(*_spans([n.encode() for n in langs.dictionary.to_pylist()]))
         for begin, end in slices(batch.column(1), TEXT_BYTES):
             words = find_words(batch.column(1)[begin:end], WORD_BYTES)
-            if not len(words.start):
-                continue
-            data, text = LOWER[words.data], words.text
-            lang = langs.indices[begin:end].to_numpy(zero_copy_only=False)[text]
-            codes = mix(hash_spans(data, words.start, words.end) ^ salts[lang])
-            piece = np.cumsum(PIECE_ENDS[data])[words.start] + text
-            if known is not None and before is None:
-                totals = np.bincount(lang, minlength=len(names))
-                some = np.flatnonzero(totals)
-                yield _rows(pa.array([names[i] for i in some]), pa.array([""] * len(some)), np.zeros(len(some), np.uint64), totals[some])
-            shorter = shorter_before = None
-            for size in range(1, min(max_words, len(codes)) + 1):
-                found = window_hashes(codes, size)
-                chosen = piece[:len(piece) - size + 1] == piece[size - 1:]
-                named = np.zeros(len(found), bool)
-                if known is not None:
-                    inside = _among(found, known)
-                    if size > 1:
-                        chosen &= shorter[:-1] & shorter[1:]
-                    named, shorter = chosen & inside, inside
-                    chosen &= ~inside
-                if before is not None:
-                    inside = _among(found, before)
-                    counted = shorter_before[:-1] & shorter_before[1:] if size > 1 else np.ones(len(found), bool)
-                    named &= ~(counted & inside)
-                    chosen &= ~counted
-                    shorter_before = inside
-                distinct, counts = np.unique(found[chosen], return_counts=True)
-                if len(distinct):
-                    yield _rows(pa.nulls(len(distinct), pa.string()), pa.nulls(len(distinct), pa.string()), distinct, counts)
-                named = np.flatnonzero(named)
-                distinct, first, counts = np.unique(found[named], return_index=True, return_counts=True)
-                for at in range(0, len(first), BLOCK_PHRASES):
-                    some = slice(at, at + BLOCK_PHRASES)
-                    begins = named[first[some]]
-                    phrases = _joined(data, words.start, words.end, begins, size)
-                    yield _rows(pa.DictionaryArray.from_arrays(pa.array(lang[begins]), langs.dictionary).cast(pa.string()), phrases, distinct[some], counts[some])
-
-
-def _rows(langs: pa.Array, phrases: pa.Array, codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    columns = [langs, phrases, pa.array(codes.view(np.int64)), pa.array(counts.astype(np.int64))]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "code", "count"])
+            if len(words.start):
+                data, text = LOWER[words.data], words.text
+                lang = langs.indices[begin:end].to_numpy(zero_copy_only=False)[text]
+                piece = np.cumsum(PIECE_ENDS[data])[words.start] + text
+                yield _Slice(langs.dictionary, data, words.start, words.end, lang, piece, mix(hash_spans(data, words.start, words.end) ^ salts[lang]))
+
+
+def _count(batches: Iterator[pa.RecordBatch], max_words: int, known: np.ndarray | None, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Counts by hash of the phrases that `known` holds both parts of, but for those that `before` does too; without `known`, of all."""
+    for part in _slices(batches):
+        shorter = shorter_before = None
+        for size, found, chosen in part.phrases(max_words):
+            if size > 1 and known is not None:
+                chosen &= shorter[:-1] & shorter[1:]
+            if before is not None:
+                chosen &= ~(shorter_before[:-1] & shorter_before[1:]) if size > 1 else False
+                shorter_before = _among(found, before)
+            shorter = None if known is None else _among(found, known)
+            codes, counts = np.unique(found[chosen] & np.uint64((1 << CODE_BITS) - 1), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts.astype(np.int64))], ["code", "count"])
+
+
+def _count_texts(batches: Iterator[pa.RecordBatch], max_words: int, chosen: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Counts by text of the phrases that `chosen` holds with both their parts, and of all words of each language as the phrase ''."""
+    for part in _slices(batches):
+        totals = np.bincount(part.lang, minlength=len(part.names))
+        some = np.flatnonzero(totals)
+        yield _named(part.names.take(pa.array(some)), pa.array([""] * len(some)), totals[some])
+        shorter = None
+        for size, found, inside in part.phrases(max_words):
+            member = _among(found, chosen)
+            inside &= member & (shorter[:-1] & shorter[1:] if size > 1 else True)
+            shorter, places = member, np.flatnonzero(inside)
+            _, first, counts = np.unique(found[places], return_index=True, return_counts=True)
+            for at in range(0, len(first), BLOCK_PHRASES):
+                begins = places[first[at:at + BLOCK_PHRASES]]
+                yield _named(part.names.take(pa.array(part.lang[begins])), _joined(part.data, part.start, part.end, begins, size), counts[at:at + BLOCK_PHRASES])
+
+
+def _named(langs: pa.Array, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([langs, phrases, pa.array(counts.astype(np.int64))], ["lang", "phrase", "count"])
 
 
 def _spans(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
