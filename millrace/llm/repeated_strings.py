Repeated strings: looping texts are cut once a turn, parts dealt evenly to tasks

Symptom: In op12_texts_without_repeated_strings a few tasks of the sort ran far longer than the rest, most of all where many texts repeat one sentence over and over.
Evidence: On the table with hot keys the slowest sort task took 28.0 s and the median one 0.97 s; over 0.51 GB 8.7 s and 3.0 s. A profile of the slow task showed 34 of 35 s in one group of looping texts, sent whole as stretches of 2,700 bytes; the others had been dealt several parts by chance.
Fix: A stretch that goes round in a loop is cut at every turn, so all turns are copies that each map task settles at once, and neighbouring answers travel as one. Parts are dealt to tasks in turn instead of by a hash.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 712 -> 763 s, shuffle 2.41 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 14193 -> 12875 s, shuffle 27.24 -> 27.23 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 163 -> 171 s, peak JVM execution memory of a task 206 -> 478 MB; with hot keys, at 0.6 GB of input CPU 800 -> 391 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 344 -> 23 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -31,12 +31,14 @@ from millrace.llm.words import SLICE_BYTES, hash_spans, slices, text_bytes
 #: Bytes of text for each part of the sort, and of stretches handled at once.
 PART_BYTES = 4 << 20
 SORT_BYTES = 1 << 20
+#: Parts that a task sorts, one after the other; fewer where the session has tasks to spare.
+TASK_PARTS = 8
 #: Suffixes sorted at once; more are dealt out by a hash of the string, so equal ones stay together.
 SORT_SUFFIXES = 1 << 19
 #: Longest gram that deals out the strings.
 GRAM = 24
 
-_CELL = "part long, sizes binary, grams binary, data binary, content binary, owners binary, places binary, counts binary"
+_CELL = "part int, sizes binary, grams binary, data binary, content binary, owners binary, places binary, counts binary"
 _SPANS = "owner long, begin long, count long"
 
 
@@ -57,7 +59,10 @@ def remove_repeated_strings(spark: SparkSession, docs: DataFrame, text: str = "t
     # Rows that differ in any column have keys of their own, so copies of a text spread over all tasks.
     keyed = docs.withColumn(key, F.xxhash64(*[c for c, kind in docs.dtypes if not kind.startswith(("map", "variant"))]))
     cells = keyed.select(key, text).mapInArrow(partial(_stretches, size=size, parts=parts), _CELL)
-    found = cells.groupBy("part").applyInArrow(lambda cells: _repeats(cells, size), _SPANS)
+    # Every task gets as many parts, give or take one; a hash would deal several to some tasks and none to others.
+    tasks = min(parts, max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-parts // TASK_PARTS)))
+    dealt = cells.withColumn("task", F.col("part") % tasks).repartitionById(tasks, "task")
+    found = dealt.groupBy("task", "part").applyInArrow(lambda cells: _repeats(cells, size), _SPANS)
     by_owner = found.groupBy(F.col("owner").alias(key)).agg(F.collect_set(F.struct("begin", "count")).alias(spans))
     held = keyed.join(by_owner, key, "left")
     return with_fields(held, _without(size)(F.col(text), F.col(spans)), names).drop(key, spans, copies)
@@ -103,6 +108,10 @@ def _stretches(batches: Iterator[pa.RecordBatch], size: int, parts: int) -> Iter
             next_ = (np.diff(starts) == 1) & (least[1:] == least[:-1])
             # The least gram comes again right after the string's start: strings of one stretch may be equal.
             again = np.append(next_, False) & (hashes[starts] == least)
+            # A text that goes round in a loop is cut once a turn: all turns are copies of one short stretch.
+            turns = _turns(data, starts, again, size)
+            next_ &= ~turns[:-1]
+            again &= ~turns
             first = np.flatnonzero(np.concatenate([[True], ~next_]))
             runs = np.diff(np.append(first, len(starts)))
             owner = text[first]
@@ -110,6 +119,17 @@ def _stretches(batches: Iterator[pa.RecordBatch], size: int, parts: int) -> Iter
                               keys[rows[owner]], starts[first] - offsets[owner] + shifts[owner], size, parts)
 
 
+def _turns(data: np.ndarray, starts: np.ndarray, again: np.ndarray, size: int) -> np.ndarray:
+    """Which of the strings marked in `again` equal the marked one before or after them."""
+    turns = np.zeros(len(starts), bool)
+    marked = np.flatnonzero(again)
+    if len(marked) > 1:
+        strings = hash_spans(data, starts[marked], starts[marked] + size)
+        equal = strings[1:] == strings[:-1]
+        turns[marked] = np.append(equal, False) | np.append(False, equal)
+    return turns
+
+
 def _distinct(data: np.ndarray, begin: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For each stretch, the first one with the same bytes."""
     _, first, which = np.unique(hash_spans(data, begin, begin + lengths), return_index=True, return_inverse=True)
@@ -141,16 +161,23 @@ def _cells(data, begin, runs, least, loops, owners, places, size, parts) -> Iter
     order = np.lexsort((least[chosen], part))
     chosen, part = chosen[order], part[order]
     settled = np.flatnonzero(~waits)
+    # Stretches that follow each other in one text share an answer.
+    opens = np.ones(len(settled), bool)
+    opens[1:] = (owners[settled[1:]] != owners[settled[:-1]]) | (places[settled[1:]] != (places + runs)[settled[:-1]])
+    answered = np.add.reduceat(runs[settled], np.flatnonzero(opens))
+    settled = settled[opens]
     at = owners[settled] % parts
-    settled, at = settled[np.argsort(at, kind="stable")], np.sort(at)
+    by_part = np.argsort(at, kind="stable")
+    settled, answered, at = settled[by_part], answered[by_part], at[by_part]
     edges, ends = np.searchsorted(part, np.arange(parts + 1)), np.searchsorted(at, np.arange(parts + 1))
     for i in np.flatnonzero((np.diff(edges) > 0) | (np.diff(ends) > 0)):
-        mine, done = chosen[edges[i]:edges[i + 1]], settled[ends[i]:ends[i + 1]]
+        mine, answers = chosen[edges[i]:edges[i + 1]], slice(ends[i], ends[i + 1])
+        done = settled[answers]
         asks = np.flatnonzero(waits[mine])
         flags = np.where(copies[mine] > 1, 2, 0) + loops[mine]
         yield _cell(
             i, np.column_stack([runs[mine], flags]).ravel(), least[mine], _gather(data, begin[mine], lengths[mine]), asks,
-            np.concatenate([owners[mine[asks]], owners[done]]), np.concatenate([places[mine[asks]], places[done]]), runs[done],
+            np.concatenate([owners[mine[asks]], owners[done]]), np.concatenate([places[mine[asks]], places[done]]), answered[answers],
         )
 
 
@@ -158,7 +185,7 @@ def _cell(part: int, sizes, grams, data, content, owners, places, counts) -> pa.
     packed = [pack(x.astype(kind)) for x, kind in ((sizes, np.int32), (grams, np.uint64))]
     packed += [zstandard.ZstdCompressor(level=3).compress(data.tobytes())]
     packed += [pack(x.astype(kind)) for x, kind in ((content, np.int32), (owners, np.int64), (places, np.int64), (counts, np.int32))]
-    columns = [pa.array([part], pa.int64()), *(pa.array([x], pa.binary()) for x in packed)]
+    columns = [pa.array([part], pa.int32()), *(pa.array([x], pa.binary()) for x in packed)]
     return pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in _CELL.split(", ")])
 
 

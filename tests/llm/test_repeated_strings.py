@@ -6,9 +6,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from millrace.llm import repeated_strings, suffix_sort
+from millrace.llm.columns import unpack
 
 
 @pytest.mark.parametrize("size", [1, 3, 8, 9, 20])
@@ -91,3 +93,28 @@ def test_equal_rows_and_empty_tables(spark):
     got = repeated_strings.remove_repeated_strings(spark, docs, size=20).collect()
     assert [(r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == [(40, 1, b"")] * 3
     assert repeated_strings.remove_repeated_strings(spark, docs.limit(0), size=20).count() == 0
+
+
+def test_a_looping_text_is_sent_once_a_turn():
+    loop = "and so on it goes. " * 300
+    texts = [f"Text {i} begins like no other, {i * i}, and then: {loop}" for i in range(20)]
+    batch = pa.record_batch([pa.array(range(20), pa.int64()), pa.array(texts)], ["text_key", "text"])
+    cells = [c.to_pylist()[0] for c in repeated_strings._stretches(iter([batch]), 200, 3)]
+    runs = np.concatenate([unpack(c["sizes"], np.int32)[::2] for c in cells])
+    assert (runs + 199).sum() < len(loop) * 5
+    assert sum(len(unpack(c["owners"], np.int64)) for c in cells) < 20 * 12
+
+
+def test_loops_equal_brute_force(spark):
+    draw = random.Random(5)
+    word = lambda n: "".join(draw.choices("abcdefgh", k=n))
+    turns = [word(n) for n in (3, 17, 45, 90)]
+    texts = [word(30) + turn * (400 // len(turn)) + end for turn in turns for end in ("", word(60), turn[:2], turn[:2] + word(70) + turn * 5)]
+    assert check(spark, [*texts, texts[0], None, ""], 50) > 0
+
+
+def test_parts_of_the_sort_are_dealt_evenly(spark, monkeypatch):
+    monkeypatch.setattr(repeated_strings, "PART_BYTES", 100)
+    docs = spark.createDataFrame([(i, f"{i} " * 30) for i in range(20)], "doc_id long, text string")
+    plan = repeated_strings.remove_repeated_strings(spark, docs, size=20)._jdf.queryExecution().executedPlan().toString()
+    assert "shufflepartitionidpassthrough" in plan and "hashpartitioning(part#" not in plan and "hashpartitioning(task#" not in plan
