@@ -58,3 +58,13 @@ def test_ingests_write_their_counts(spark):
         newest = max(glob.glob(os.path.join(checkpoint_root(spark).removeprefix("file:"), table, "*")), key=os.path.getmtime)
         counts = spark.read.json(os.path.join(newest, "counts")).first()
         assert counts.accepted == accepted and counts.quarantined == spark.read.parquet(os.path.join(newest, "quarantine")).count()
+
+
+def test_results_of_requests_are_read_from_one_table(spark):
+    results = jobs.run_report_requests(spark, data_dir("sf0.001"))
+    newest = max(glob.glob(os.path.join(checkpoint_root(spark).removeprefix("file:"), "request_results", "*")), key=os.path.getmtime)
+    separate = spark.read.schema(results.schema).parquet(newest).select(*results.columns)
+    requests = {f.request_id for f in results.select("request_id").distinct().collect()}
+    assert {f"request={r}" for r in requests} == {f for f in os.listdir(newest) if f.startswith("request=")}
+    assert sorted(map(str, results.collect())) == sorted(map(str, separate.collect()))
+    assert len(results.inputFiles()) < len(requests)
