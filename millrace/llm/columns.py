Collocations: what the sample misses takes one more pass, and passes free their disk

Symptom: op13_document_collocations read and hashed all texts again and again for a handful of phrases, and its cost per GB rose with the data.
Evidence: Over 0.51 GB it made six passes over all texts; the last but one counted 3,818 rows in 42 s of task time, about as long as a pass with 3.4 million.
Fix: Phrases counted after a gap in the sample may at once be part of longer ones, so one pass finds all that follow instead of one pass for each further word. Shuffle files go as soon as a pass is over, not when the driver next collects garbage.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1015 -> 736 s, shuffle 1.38 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.45 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 10062 -> 7962 s, shuffle 20.45 -> 20.57 GB, spill 15.82 -> 15.82 GB, read 42.58 -> 24.51 GB, longest task 73 -> 71 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 0.6 GB of input CPU 441 -> 354 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.72 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -12,17 +12,25 @@ from pyspark.sql import functions as F
 
 
 @contextmanager
-def small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
-    """What runs in here passes at most `rows` rows at once to Python, whatever the session says; long texts need less memory then."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)
-    spark.conf.set(name, str(rows))
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.set(name, before)
 
 
+def small_batches(spark: SparkSession, rows: int):
+    """What runs in here passes at most `rows` rows at once to Python, whatever the session says; long texts need less memory then."""
+    return _setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
+def shuffles_freed(spark: SparkSession):
+    """What runs in here frees the disk of its shuffles as soon as each result is there, not when the driver next collects garbage."""
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """`name`, with underscores added until no column of the frame is called so."""
     taken = {c.lower() for c in frame.columns}

@@ -4,9 +4,10 @@ A phrase can be frequent only if it is so without its first word and without its
 last. A sample of the texts proposes phrases. One pass over all texts then counts
 the proposals, and with them their negative border: each phrase that was not
 proposed though both its parts were. Every border phrase that turns out to be
-frequent is a gap in the proposals, so they are extended by it and another pass
-counts what that adds to the border, until nothing new is frequent. What the
-sample misses costs time, never a phrase.
+frequent is a gap in the proposals. If there are any, one more pass counts all that
+may follow from them: what it counts itself may be part of longer phrases, so it
+need not wait to learn which are frequent. What the sample misses costs time, never
+a phrase.
 
 Most of what is counted is rare, so these passes count hashes. Phrases with one hash
 can only look more frequent than they are, so no frequent one is lost; a last pass
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.checkpoints import new_folder
-from millrace.llm.columns import small_batches
+from millrace.llm.columns import shuffles_freed, small_batches
 from millrace.llm.words import find_words, hash_spans, mix, slices, window_hashes
 
 #: Bits of a filter that holds phrases: 8 MB.
@@ -55,14 +56,11 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, text: str = "text", l
     """
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     part = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(sample * (1 << 20)))
-    with small_batches(spark, BATCH_TEXTS):
-        known, before, frequent = _often(part, max(2, int(min_count * sample)), max_words), None, _no_phrases()
-        while True:
-            found = _often(texts, min_count, max_words, known, before)
-            frequent |= found
-            if not (found & ~known).any():
-                break
-            before, known = known, known | found
+    with small_batches(spark, BATCH_TEXTS), shuffles_freed(spark):
+        known = _often(part, max(2, int(min_count * sample)), max_words)
+        frequent = _often(texts, min_count, max_words, known)
+        if (frequent & ~known).any():
+            frequent |= _often(texts, min_count, max_words, known | frequent, known)
         path = new_folder(spark, "phrases")
         named = texts.mapInArrow(partial(_count_texts, max_words=max_words, chosen=frequent), "lang string, phrase string, count long")
         counts = named.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where((F.col("count") >= min_count) | (F.col("phrase") == ""))
@@ -82,7 +80,7 @@ def _often(texts: DataFrame, least: int, max_words: int, known: np.ndarray | Non
     place = F.expr(f"(code & {FILTER_BITS - 1}) + 1")
     placed = often.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
     found = _no_phrases().reshape(-1, 4096)
-    for row in placed.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
+    for row in placed.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
         found[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
     return found.ravel()
 
@@ -124,7 +122,10 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Slice]:
 
 
 def _count(batches: Iterator[pa.RecordBatch], max_words: int, known: np.ndarray | None, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Counts by hash of the phrases that `known` holds both parts of, but for those that `before` does too; without `known`, of all."""
+    """Counts by hash of the phrases that `known` holds both parts of; without `known`, of all.
+
+    With `before`, those that it holds both parts of are left out, and a part may also be a phrase that is counted here.
+    """
     for part in _slices(batches):
         shorter = shorter_before = None
         for size, found, chosen in part.phrases(max_words):
@@ -133,7 +134,7 @@ def _count(batches: Iterator[pa.RecordBatch], max_words: int, known: np.ndarray
             if before is not None:
                 chosen &= ~(shorter_before[:-1] & shorter_before[1:]) if size > 1 else False
                 shorter_before = _among(found, before)
-            shorter = None if known is None else _among(found, known)
+            shorter = None if known is None else _among(found, known) if before is None else _among(found, known) | chosen
             codes, counts = np.unique(found[chosen] & np.uint64((1 << CODE_BITS) - 1), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts.astype(np.int64))], ["code", "count"])
 

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from millrace.llm import phrases
 from millrace.llm.phrases import collocations, frequent_phrases
 
 SCHEMA = "doc_id long, lang string, text string, phrase string, count string"
@@ -60,6 +61,15 @@ def test_phrases_equal_brute_force_whatever_the_sample(spark, rows, sample):
     assert sorted(map(tuple, best)) == sorted(r for r in ranked if r[1] <= 40) and len(best) > 50
 
 
+def test_whatever_the_sample_misses_takes_one_more_pass(spark, monkeypatch):
+    passes, often = [], phrases._often
+    monkeypatch.setattr(phrases, "_often", lambda *args: passes.append(args) or often(*args))
+    docs = spark.createDataFrame([(i, "en", "one two three four five") for i in range(20)], "doc_id long, lang string, text string")
+    got = {r.phrase: r["count"] for r in frequent_phrases(spark, docs, min_count=12, sample=0.0).collect()}
+    assert len(got) == 1 + 5 + 4 + 3 + 2 and got["two three four five"] == 20
+    assert len(passes) == 3
+
+
 def test_empty_tables_have_no_phrases(spark):
     assert collocations(spark, spark.createDataFrame([], SCHEMA)).count() == 0
     assert collocations(spark, spark.createDataFrame([(1, "en", None, None, None)], SCHEMA)).count() == 0
